@@ -58,14 +58,23 @@ def quantity_series(trades: DataFrame, start=None, end=None, symbols=None) -> Da
     return _series(trades, "quantity", start, end, symbols)
 
 
-def latest_price(trades: DataFrame) -> DataFrame:
-    """Each symbol's newest trade over the whole table, ignoring any range.
+def newest_by_symbol(trades: DataFrame) -> DataFrame:
+    """Per symbol, the newest row as a struct ``n`` of ``(time, trade_id, price)``.
 
     Newest means greatest timestamp, then trade id (null lowest), then price
-    (NaN highest).  One partial-aggregated pass; no sort of the table.
+    (NaN highest).  A partial-aggregated pass; no sort of the table.
     """
     newest = F.max(F.struct(_ts().alias("time"), F.col("trade_id"), F.col("price"))).alias("n")
-    return trades.groupBy("symbol").agg(newest).select("symbol", "n.time", "n.trade_id", "n.price")
+    return trades.groupBy("symbol").agg(newest)
+
+
+def flatten_newest(df: DataFrame) -> DataFrame:
+    return df.select("symbol", "n.time", "n.trade_id", "n.price")
+
+
+def latest_price(trades: DataFrame) -> DataFrame:
+    """Each symbol's newest trade over the whole table, ignoring any range."""
+    return flatten_newest(newest_by_symbol(trades))
 
 
 def latest_trades(trades: DataFrame, n: int = 20) -> DataFrame:

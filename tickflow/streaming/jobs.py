@@ -62,19 +62,22 @@ def batch_writer(outputs):
 
     ``outputs`` is a list of ``(transform, path, partition_columns)``; each
     transform maps the micro-batch to the rows of one output.  The batch is
-    cached while its outputs are written, and every write overwrites only the
+    cached while several outputs are written, and every write overwrites only the
     partitions of this batch id.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        many = len(outputs) > 1
+        if many:
+            df.persist()
         try:
             for transform, path, parts in outputs:
                 rows = transform(df).withColumn("batch_id", F.lit(batch_id).cast("long"))
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id", *parts).parquet(path))
         finally:
-            df.unpersist()
+            if many:
+                df.unpersist()
 
     return write
 
@@ -322,8 +325,8 @@ def start_minute_metrics(trades: DataFrame, out: str, checkpoint: str, refresh:
 def start_latest_price(trades: DataFrame, out: str, checkpoint: str, refresh: str = REFRESH,
                        available_now: bool = False):
     """Each symbol's latest price, updated as rows arrive; a late row never replaces a newer one."""
-    latest = M.latest_price(trades)
-    write = batch_writer([(lambda d: d, out, [])])
+    latest = M.newest_by_symbol(trades)
+    write = batch_writer([(M.flatten_newest, out, [])])
     w = latest.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
     return _trigger(w, available_now, refresh).start()
 

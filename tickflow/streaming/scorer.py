@@ -21,6 +21,8 @@ on how the input was split into micro-batches.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,9 +55,11 @@ STATE = T.StructType([
     T.StructField("p_trade_time", T.ArrayType(T.LongType())),
     T.StructField("p_price", T.ArrayType(T.DoubleType())),
     T.StructField("p_event_time_ms", T.ArrayType(T.LongType())),
+    T.StructField("p_trade_id_null", T.ArrayType(T.BooleanType())),
 ])
 
 _PENDING = ["topic", "partition", "offset", "trade_id", "trade_time", "price", "event_time_ms"]
+_PENDING_TYPES = [str, int, int, int, int, float, int]
 _BLOCK = 8192
 
 
@@ -121,8 +125,10 @@ def make_state_function(preceding: int = 100, threshold_preceding: int = 50, ris
         if state.exists:
             st = state.get
             prices = np.asarray(st[0] or [], dtype=float)
-            zs = np.asarray([np.nan if v is None else v for v in (st[1] or [])], dtype=float)
+            zs = np.asarray(st[1] or [], dtype=float)
             pending = pd.DataFrame({c: list(st[2 + i] or []) for i, c in enumerate(_PENDING)})
+            pending["trade_id"] = pd.array(
+                [None if n else v for v, n in zip(pending["trade_id"], st[2 + len(_PENDING)] or [])], dtype="Int64")
         else:
             prices, zs = np.empty(0), np.empty(0)
             pending = pd.DataFrame({c: [] for c in _PENDING})
@@ -157,10 +163,16 @@ def make_state_function(preceding: int = 100, threshold_preceding: int = 50, ris
             for c in ("z_score", "risk_score", "dynamic_threshold"):
                 result[c] = result[c].where(~np.isnan(result[c]), None)
             yield result
+        # State arrays hold no nulls: a missing z is NaN, a missing trade id is
+        # 0 with a separate null flag.
+        tid = keep["trade_id"].astype("Int64")
+        pend = [[t(v) for v in keep[c].tolist()] if c != "trade_id" else [int(v) if not pd.isna(v) else 0 for v in tid]
+                for c, t in zip(_PENDING, _PENDING_TYPES)]
         state.update((
             [float(v) for v in prices],
-            [None if np.isnan(v) else float(v) for v in zs],
-            *[[None if pd.isna(v) else v for v in keep[c].tolist()] for c in _PENDING],
+            [float(v) for v in zs],
+            *pend,
+            [bool(pd.isna(v)) for v in tid],
         ))
         if len(keep):
             state.setTimeoutTimestamp(int(keep["event_time_ms"].min()) - 1)
@@ -175,8 +187,12 @@ def score_stream(features: DataFrame, delay: str = "1 second", **params) -> Data
     Rows at or below the watermark (largest event time seen minus ``delay``)
     are dropped by Spark and reported as ``numRowsDroppedByWatermark``.
     """
+    from pyspark import cloudpickle
     from pyspark.sql import functions as F
 
+    # Ship the state function by value, so Python workers need only numpy and
+    # pandas, not this package, on their path.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     f = features.withWatermark("event_time", delay).select(
         *INPUT_COLUMNS[:-1], F.unix_millis("event_time").alias("event_time_ms"), "event_time"
     )
