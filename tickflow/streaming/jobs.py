@@ -186,13 +186,15 @@ _MAX_SEEN = T.StructType([T.StructField("max_event_time", T.TimestampType())])
 
 def start_late_reporter(log: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str,
                         delay_seconds: float = 1.0, available_now: bool = False, group: str = SCORER_GROUP):
-    """Report, per micro-batch, the trades a scorer with the same input split drops as late.
-
-    The watermark of batch ``N`` is the largest event time of batches before
-    ``N`` minus the delay, exactly as Spark computes it for the scorer.  The
-    running maximum is kept per batch id under ``<out>/max_seen``, so a
-    replayed batch sees the same watermark again.  Late rows land under
-    ``<out>/late``.
+    """Report the trades that a scorer reading the same input split drops as late.
+
+    Spark drops a row in batch ``N`` when its event time is at or below the
+    watermark of batch ``N - 1``: the largest event time of batches before
+    ``N - 1`` minus the delay (the epoch before any data).  This job replays
+    that rule.  Each batch's largest event time is kept under
+    ``<out>/max_seen`` by batch id, so a replayed batch sees the same
+    watermark again; late rows land under ``<out>/late``.  Both queries must
+    read the same files with the same ``maxFilesPerTrigger``.
     """
     feats = L.features(L.for_group(log, subscriptions, group), dedupe=False)
     spark = log.sparkSession
@@ -201,24 +203,18 @@ def start_late_reporter(log: DataFrame, subscriptions: DataFrame, out: str, chec
     delay_us = int(round(delay_seconds * 1_000_000))
 
     def report(df: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, max_path, _MAX_SEEN).where(F.col("batch_id") < batch_id)
+        seen = read_batches(spark, max_path, _MAX_SEEN).where(F.col("batch_id") < batch_id - 1)
         prev = seen.agg(F.max("max_event_time")).first()[0]
+        prev_us = F.unix_micros(F.lit(prev)) if prev is not None else F.lit(delay_us)
+        wm = F.timestamp_micros(prev_us - F.lit(delay_us))
         df.persist()
         try:
-            if prev is not None:
-                wm = F.timestamp_micros(F.unix_micros(F.lit(prev)) - F.lit(delay_us))
-                late = df.where(F.col("event_time") <= wm).select(
-                    "topic", "partition", "offset", "symbol", "event_time", wm.alias("watermark"),
-                    (F.unix_millis(F.lit(prev)) - F.unix_millis(F.col("event_time"))).alias("lag_ms"),
-                )
-            else:
-                late = df.limit(0).select("topic", "partition", "offset", "symbol", "event_time",
-                                          F.col("event_time").alias("watermark"), F.lit(0).cast("long").alias("lag_ms"))
+            late = df.where(F.col("event_time") <= wm).select(
+                "topic", "partition", "offset", "symbol", "event_time", wm.alias("watermark"),
+                (F.unix_millis(wm) + F.lit(int(delay_seconds * 1000)) - F.unix_millis(F.col("event_time"))).alias("lag_ms"),
+            )
             batch_writer([(lambda d: d, late_path, [])])(late, batch_id)
-            current = df.agg(F.max("event_time").alias("max_event_time"))
-            merged = current.select(F.greatest(F.col("max_event_time"), F.lit(prev).cast("timestamp"))
-                                    .alias("max_event_time")) if prev is not None else current
-            batch_writer([(lambda d: d, max_path, [])])(merged, batch_id)
+            batch_writer([(lambda d: d, max_path, [])])(df.agg(F.max("event_time").alias("max_event_time")), batch_id)
         finally:
             df.unpersist()
 
