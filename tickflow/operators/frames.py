@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import json as J
 from tickflow.functions.rows import keep_where
+from tickflow.operators.log import spread
 from tickflow.schemas import FRAME_KEYS
 
 TOPIC_PREFIX = "crypto_trades_"
@@ -44,7 +45,7 @@ def parsed(frames: DataFrame) -> DataFrame:
     ``_v_/_k_data`` (the envelope), ``_dkind`` (the payload's type) and
     ``_v_d_<key>`` / ``_k_d_<key>`` for each payload key.
     """
-    p = frames.withColumn("_json", J.parse(F.col("value")))
+    p = spread(frames).withColumn("_json", J.parse(F.col("value")))
     p = p.withColumn("_kind", J.kind(F.col("_json")))
     p = J.extract(p, "_json", ["stream", "data"])
     p = p.withColumn("_dkind", F.col(J.kind_col("data")))
@@ -63,7 +64,7 @@ def parsed(frames: DataFrame) -> DataFrame:
 
 def envelopes(frames: DataFrame) -> DataFrame:
     """Frames that are JSON objects with both ``stream`` and ``data``, both parts exposed."""
-    p = frames.withColumn("_json", J.parse(F.col("value")))
+    p = spread(frames).withColumn("_json", J.parse(F.col("value")))
     p = p.withColumn("_kind", J.kind(F.col("_json")))
     p = J.extract(p, "_json", ["stream", "data"])
     keep = J.is_object_kind(F.col("_kind")) & J.present("stream") & J.present("data")

@@ -33,10 +33,26 @@ _STRING_FIELDS = {"event_type", "symbol"}
 _TEXT_FIELDS = {"price", "quantity"}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it has fewer splits than cores.
+
+    JSON decoding is the costliest step per record.  A large input already
+    has far more splits than the cluster has cores and is left alone; a small
+    one (a few Parquet row groups) is spread round-robin first.  Streams are
+    never changed.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def with_json(log: DataFrame, keys=RECORD_FIELDS) -> DataFrame:
     """Add ``_text`` (the value as UTF-8 text, or null), ``_json`` (its parse),
     ``_kind`` (the parse's JSON type) and each key's value and type."""
-    t = log.withColumn("_text", J.utf8_text(F.col("value")))
+    t = spread(log).withColumn("_text", J.utf8_text(F.col("value")))
     p = t.withColumn("_json", J.parse(F.col("_text")))
     p = p.withColumn("_kind", J.kind(F.col("_json")))
     return J.extract(p, "_json", keys)

@@ -86,7 +86,8 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     if chunk_rows < halo:
         raise ValueError(f"chunk_rows must be at least {halo}")
 
-    f = features.withColumn("_bucket", TM.floor_div(F.col("trade_time"), NUMBERING_BUCKET_MS))
+    derived = [c for c in ("event_time", "row_date") if c in features.columns]
+    f = features.drop(*derived).withColumn("_bucket", TM.floor_div(F.col("trade_time"), NUMBERING_BUCKET_MS))
     f = f.repartition("symbol", "_bucket")
     if dedupe:
         f = f.dropDuplicates(["symbol", "_bucket", *DEDUP_KEY])
@@ -94,7 +95,9 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     in_bucket = Window.partitionBy("symbol", "_bucket").orderBy(*scoring_order())
     numbered = f.withColumn("_rb", F.row_number().over(in_bucket))
 
-    counts = f.groupBy("symbol", "_bucket").agg(F.count("*").alias("_n"))
+    # Bucket sizes come from the numbered rows themselves, so both branches
+    # share one shuffle of the features and the log is decoded once.
+    counts = numbered.groupBy("symbol", "_bucket").agg(F.max("_rb").alias("_n"))
     running = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("symbol", "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
 
@@ -107,7 +110,12 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     )
     scored = _frames(copies, ["symbol", "_chunk"], [F.col("_rn")], preceding, threshold_preceding,
                      risk_scale, multiplier)
-    return scored.where(F.col("_chunk") == F.col("_home")).drop("_bucket", "_rb", "_base", "_rn", "_home", "_chunk")
+    kept = scored.where(F.col("_chunk") == F.col("_home")).drop("_bucket", "_rb", "_base", "_rn", "_home", "_chunk")
+    if "event_time" in derived:
+        kept = kept.withColumn("event_time", TM.ms_to_second(F.col("trade_time")))
+    if "row_date" in derived:
+        kept = kept.withColumn("row_date", TM.ms_to_date_string(F.col("trade_time")))
+    return kept
 
 
 def classify(scored: DataFrame, critical: float = 100.0) -> DataFrame:
