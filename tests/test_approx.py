@@ -13,7 +13,11 @@ from tickflow.plans import batch as B
 
 
 def _rank_ok(values, v, q):
-    """Whether ``v`` is a value of ``values`` with a rank within 1% of ``q * n``."""
+    """Whether ``v`` is a value of ``values`` with a rank within 1% of ``q * n``.
+
+    A small group cannot always meet 1%: with 15 values the median rank 7.5
+    is half a rank from any value.  The bound is therefore at least one rank.
+    """
     n = len(values)
     lo = bisect.bisect_left(values, v) + 1
     hi = bisect.bisect_right(values, v)
@@ -21,7 +25,7 @@ def _rank_ok(values, v, q):
         return False
     target = q * n
     nearest = min(max(target, lo), hi)
-    return abs(nearest - target) <= 0.01 * n
+    return abs(nearest - target) <= max(0.01 * n, 1.0)
 
 
 def test_notional_quantiles_within_rank_bound(spark, sf001):
