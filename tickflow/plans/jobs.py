@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,19 +56,25 @@ def frames_to_log(spark: SparkSession, root: str, out: str | None = None, prefix
     """Turn raw frames into keyed log records routed per symbol.
 
     Accepted frames go to ``<out>/records`` (one folder per topic), rejected
-    frames with their reason to ``<out>/rejects``; accepted and rejected
-    counts are reported through ``observe``.  Returns the records read back.
+    frames with their reason to ``<out>/rejects``.  The accepted and rejected
+    counts are observed while the records are written, at no extra pass, and
+    kept in ``<out>/counts``.  Returns the records read back.
     """
     out = out or run_folder(spark, "frames_to_log")
     frames = src.exchange_frames(spark, root)
+    seen = Observation("frame_outcomes")
     parsed = FR.parsed(frames).observe(
-        "frame_outcomes",
-        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
-        F.count(F.col("reject_reason")).alias("rejected"),
+        seen,
+        F.count(F.lit(1)).alias("frames"),
+        *[F.count(F.when(F.coalesce(F.col("reject_reason"), F.lit("accepted")) == o, 1)).alias(o)
+          for o in FR.OUTCOMES],
     )
     records = FR.to_log_from_parsed(parsed, prefix)
     sinks.write_log_files(records, os.path.join(out, "records"))
     sinks.write_partitioned(FR.rejects(frames), os.path.join(out, "rejects"))
+    counts = seen.get
+    spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "outcome string, frames long") \
+        .coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "counts"))
     return sinks.read_back(spark, os.path.join(out, "records"), LOG_RECORD)
 
 
@@ -116,7 +122,7 @@ def log_to_trade_table(spark: SparkSession, root: str, table: str | None = None,
     subs = src.subscriptions(spark, root)
     q = stream_jobs.start_trade_table(log, subs, table, checkpoint, now_ms=now_ms, dedupe_delay=dedupe_delay,
                                       available_now=True)
-    stream_jobs.run_to_end(q)
+    stream_jobs.write_observed(spark, stream_jobs.run_to_end(q), "ingest", os.path.join(base, "counts"))
     return sinks.read_back(spark, table, schemas.TRADE_TABLE)
 
 

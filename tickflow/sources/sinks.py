@@ -24,7 +24,14 @@ KAFKA_PRODUCER_OPTIONS = {
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
-    """Overwrite ``path`` with ``df``, optionally one folder per value of ``partition_by``."""
+    """Overwrite ``path`` with ``df``, optionally one folder per value of ``partition_by``.
+
+    A partitioned write is rebalanced on its partition column first: adaptive
+    execution packs small folders into few files and splits a hot folder (a
+    symbol or topic holding a large share of rows) over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -49,6 +49,24 @@ def run_to_end(query) -> list[dict]:
     return [p for p in query.recentProgress]
 
 
+def observed(progress: list[dict], name: str) -> list[dict]:
+    """The metrics observed as ``name`` in each micro-batch, with the batch id."""
+    out = []
+    for p in progress:
+        metrics = p.get("observedMetrics") or {}
+        if name in metrics:
+            m = metrics[name]
+            out.append({"batch_id": p["batchId"], **(m.asDict() if hasattr(m, "asDict") else dict(m))})
+    return out
+
+
+def write_observed(spark: SparkSession, progress: list[dict], name: str, path: str) -> None:
+    """Keep the per-batch observed counts of a finished run as a small table at ``path``."""
+    rows = [(m["batch_id"], k, int(v)) for m in observed(progress, name) for k, v in m.items() if k != "batch_id"]
+    spark.createDataFrame(rows, "batch_id long, outcome string, records long").coalesce(1) \
+        .write.mode("overwrite").parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -73,6 +91,8 @@ def batch_writer(outputs):
         try:
             for transform, path, parts in outputs:
                 rows = transform(df).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                if parts:
+                    rows = rows.hint("rebalance", *parts)
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch_id", *parts).parquet(path))
         finally:
