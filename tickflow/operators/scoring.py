@@ -70,13 +70,19 @@ def _frames(df: DataFrame, partition_cols: list[str], order: list[Column], prece
 
 def score(features: DataFrame, preceding: int = 100, threshold_preceding: int = 50, risk_scale: float = 20.0,
           multiplier: float = 3.0, chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-          dedupe: bool = True) -> DataFrame:
+          dedupe: bool = True, materialize: bool = True) -> DataFrame:
     """Score trade features; adds the rolling statistics, z, risk and threshold columns.
 
     ``features`` needs ``symbol, trade_id, trade_time, price, topic, partition,
     offset``.  With ``dedupe`` the landed copies of a record are removed on
     the same shuffle that numbers the rows.  ``chunk_rows=None`` uses the
     plain per-symbol window (one task per symbol).
+
+    With ``materialize`` the numbered rows are written once to the session's
+    checkpoint folder and read back, so the bucket totals and the chunked
+    window share one decode of the input, and a lost executor recomputes
+    from that table rather than from the raw log.  This runs a job when the
+    function is called.
     """
     if chunk_rows is None:
         base = features.dropDuplicates(DEDUP_KEY) if dedupe else features
@@ -94,6 +100,10 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
 
     in_bucket = Window.partitionBy("symbol", "_bucket").orderBy(*scoring_order())
     numbered = f.withColumn("_rb", F.row_number().over(in_bucket))
+    if materialize and not numbered.isStreaming:
+        from tickflow.session import cut_lineage
+
+        numbered = cut_lineage(numbered.sparkSession, numbered, "scoring", "numbered")
 
     # Bucket sizes come from the numbered rows themselves, so both branches
     # share one shuffle of the features and the log is decoded once.
@@ -108,6 +118,10 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     copies = rn.withColumn("_home", chunk).withColumn(
         "_chunk", F.explode(F.when(in_tail, F.array(chunk, chunk + 1)).otherwise(F.array(chunk)))
     )
+    # Row frames cost ~150 aggregate updates per row, so this shuffle keeps the
+    # session's configured parallelism instead of being merged by byte size.
+    width = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = copies.repartition(width, "symbol", "_chunk")
     scored = _frames(copies, ["symbol", "_chunk"], [F.col("_rn")], preceding, threshold_preceding,
                      risk_scale, multiplier)
     kept = scored.where(F.col("_chunk") == F.col("_home")).drop("_bucket", "_rb", "_base", "_rn", "_home", "_chunk")
