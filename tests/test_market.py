@@ -95,3 +95,22 @@ def test_volume_vs_hourly_ratio(spark):
     assert all(r.hourly_per_5m == 0.5 or r.hourly_per_5m == 1.0 for r in got.values())
     zero = [("B", 1.0, 0.0, 0, _t(0), 1)]
     assert M.volume_5m_vs_hourly(_trades(spark, zero)).first().ratio is None
+
+
+def test_views_answer_sql(spark, sf0001):
+    from tickflow.plans.views import register_views
+
+    names = register_views(spark, sf0001)
+    shown = {r.tableName for r in spark.sql("SHOW TABLES").collect()}
+    assert set(names) <= shown
+    n = spark.sql("SELECT count(*) AS n FROM ml_final_alerts WHERE risk_score > dynamic_threshold").first().n
+    assert n == spark.sql("SELECT count(*) AS n FROM ml_final_alerts").first().n > 0
+
+
+def test_frames_from_text(spark, tmp_path):
+    from tickflow.sources.tables import frames_from_text
+
+    # Made-up frames written as text lines for the test.
+    (tmp_path / "a.txt").write_text('{"stream":"x","data":{"s":"A","p":"1","q":"1","T":1}}\n{bad\n')
+    rows = frames_from_text(spark, str(tmp_path)).collect()
+    assert len(rows) == 2 and all(r.landed_at is not None for r in rows)

@@ -58,6 +58,20 @@ def band_steps(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "band_steps")
 
 
+def frames_from_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Raw frames landed as JSON-lines text files, one frame per line.
+
+    ``landed_at`` is the modification time of the file that holds the line,
+    the closest landing time plain text keeps.  With ``stream`` the folder is
+    read as a stream of new files.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream if stream else spark.read
+    lines = reader.format("text").load(path)
+    return lines.select(F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value"))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
