@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import glob
 import json
 import math
@@ -180,3 +181,40 @@ def test_live_metrics_equal_batch(spark, sf0001, files):
     want = M.latest_price(src.trades(spark, sf0001))
     key = ["symbol", "time", "trade_id"]
     assert sorted(map(tuple, lp.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+
+
+def test_stream_equals_batch_over_rows_not_dropped(spark, sf001):
+    work = tempfile.mkdtemp(prefix="parity-", dir="/tmp")
+    slices, tail = _landed_log(spark, sf001, None, files=6)
+    folder = os.path.join(work, "in")
+    _land(spark, slices + [tail], folder)
+    subs = src.subscriptions(spark, sf001)
+
+    def stream():
+        return src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1)
+
+    progress = SJ.run_to_end(SJ.start_indicators(stream(), subs, os.path.join(work, "out"), os.path.join(work, "cp"),
+                                                 available_now=True))
+    SJ.run_to_end(SJ.start_late_reporter(stream(), subs, os.path.join(work, "late"), os.path.join(work, "lcp"),
+                                         available_now=True))
+    late = SJ.read_late_rows(spark, os.path.join(work, "late"))
+    assert late.count() == SJ.dropped_as_late(progress)
+
+    log = L.for_group(src.trade_log(spark, sf001), subs, "risk-scorer").join(
+        late.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+    def grouped(rows):
+        out = collections.defaultdict(list)
+        for r in rows:
+            out[(r.symbol, r.trade_id, r.trade_time, r.price)].append(
+                tuple(-1.0 if getattr(r, c) is None else getattr(r, c) for c in ("z_score", "risk_score",
+                                                                                  "dynamic_threshold")))
+        return {k: sorted(v) for k, v in out.items()}
+
+    batch = grouped(S.score(L.features(log, dedupe=False), chunk_rows=None).collect())
+    streamed = grouped(SJ.read_indicators(spark, os.path.join(work, "out")).collect())
+    assert sum(map(len, streamed.values())) == sum(map(len, batch.values()))
+    assert set(streamed) == set(batch)
+    for k, rows in streamed.items():
+        for a, b in zip(rows, batch[k]):
+            for x, y in zip(a, b):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (k, a, b)
