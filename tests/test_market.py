@@ -114,3 +114,22 @@ def test_frames_from_text(spark, tmp_path):
     (tmp_path / "a.txt").write_text('{"stream":"x","data":{"s":"A","p":"1","q":"1","T":1}}\n{bad\n')
     rows = frames_from_text(spark, str(tmp_path)).collect()
     assert len(rows) == 2 and all(r.landed_at is not None for r in rows)
+
+
+def test_dashboard_refresh_agrees_with_panel_queries(spark, sf001):
+    from tickflow.plans import batch as B
+    from tickflow.plans import jobs as JB
+
+    rows = {(r.panel, r.symbol, r.reduction): (r.value, r.band) for r in JB.dashboard_refresh(spark, sf001).collect()}
+    summary = {(r.symbol, r.series): r for r in B.series_summary(spark, sf001, symbols=["BTCUSDT"]).collect()}
+    btc = summary[("BTCUSDT", "price")]
+    assert rows[("price", "BTCUSDT", "last")][0] == btc.last
+    assert rows[("price", "BTCUSDT", "max")][0] == btc.max
+    assert rows[("quantity", "BTCUSDT", "max")][0] == summary[("BTCUSDT", "quantity")].max
+    assert rows[("trades", None, "sum")][0] == B.trades_in_range(spark, sf001).first().trades
+    assert rows[("whales", None, "count")][0] == B.whale_trades(spark, sf001).count()
+    latest = {r.symbol: r for r in B.last_price_bands(spark, sf001).collect()}
+    assert rows[("last_price", "ETHUSDT", "last")] == (latest["ETHUSDT"].price, latest["ETHUSDT"].band)
+    vol = B.volatility_per_minute(spark, sf001).where("symbol = 'BTCUSDT'").agg(F.max("volatility")).first()[0]
+    assert math.isclose(rows[("volatility", "BTCUSDT", "max")][0], vol)
+    assert rows[("volatility", "BTCUSDT", "last")][1] is not None or rows[("volatility", "BTCUSDT", "last")][0] is None

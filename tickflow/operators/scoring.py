@@ -17,13 +17,15 @@ compares ``20·|z|`` with ``3·mean|z|``, two different scales, so most trades
 alert with the defaults; a multiplier of 60 reads as "three times the usual z".
 
 **Scale.**  A plain ``Window.partitionBy("symbol")`` sends all rows of a symbol
-to one task, and one hot symbol can hold a third of all trades.  The scorer
-therefore numbers each symbol's rows exactly (row number inside a
-``(symbol, minute)`` bucket plus the running total of earlier bucket counts),
-cuts them into chunks of ``chunk_rows`` rows, copies the last
-``preceding + threshold_preceding`` rows of each chunk into the next one, and
-windows by ``(symbol, chunk)``.  Every kept row sees exactly the rows it would
-see in the plain window, in the same order, so the results are bit-identical.
+to one task, and one hot symbol, minute or group of copies can hold a third
+of all trades.  The scorer therefore removes copies map-side, range-partitions
+the rows on the full scoring order (so no symbol or minute stays in one task),
+numbers each symbol's rows exactly from their sorted positions and a small
+table of per-partition counts, cuts them into chunks of ``chunk_rows`` rows,
+copies the last ``preceding + threshold_preceding`` rows of each chunk into
+the next one, and windows by ``(symbol, chunk)``.  Every kept row sees exactly
+the rows it would see in the plain window, in the same order, so the results
+are bit-identical.
 """
 
 from __future__ import annotations
@@ -48,7 +50,6 @@ NORMAL = "NORMAL"
 ALERT_TYPE = "EXPERT_ONLINE_ML_ANOMALY"
 
 DEFAULT_CHUNK_ROWS = 2_000_000
-NUMBERING_BUCKET_MS = 60_000
 
 
 def _frames(df: DataFrame, partition_cols: list[str], order: list[Column], preceding: int,
@@ -70,7 +71,7 @@ def _frames(df: DataFrame, partition_cols: list[str], order: list[Column], prece
 
 def score(features: DataFrame, preceding: int = 100, threshold_preceding: int = 50, risk_scale: float = 20.0,
           multiplier: float = 3.0, chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-          dedupe: bool = True, materialize: bool = True) -> DataFrame:
+          dedupe: bool = True) -> DataFrame:
     """Score trade features; adds the rolling statistics, z, risk and threshold columns.
 
     ``features`` needs ``symbol, trade_id, trade_time, price, topic, partition,
@@ -78,10 +79,11 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     the same shuffle that numbers the rows.  ``chunk_rows=None`` uses the
     plain per-symbol window (one task per symbol).
 
-    With ``materialize`` the numbered rows are written once to the session's
-    checkpoint folder and read back, so the bucket totals and the chunked
-    window share one decode of the input, and a lost executor recomputes
-    from that table rather than from the raw log.  This runs a job when the
+    The chunked path writes the range-partitioned rows once to the session's
+    checkpoint folder and reads them back: the positions and partition totals
+    must come from one and the same partitioning, the totals and the window
+    then share one decode of the input, and a lost executor recomputes from
+    that table rather than from the raw log.  This runs a job when the
     function is called.
     """
     if chunk_rows is None:
@@ -91,27 +93,33 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     halo = preceding + threshold_preceding
     if chunk_rows < halo:
         raise ValueError(f"chunk_rows must be at least {halo}")
+    spark = features.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     derived = [c for c in ("event_time", "row_date") if c in features.columns]
-    f = features.drop(*derived).withColumn("_bucket", TM.floor_div(F.col("trade_time"), NUMBERING_BUCKET_MS))
-    f = f.repartition("symbol", "_bucket")
+    f = features.drop(*derived)
     if dedupe:
-        f = f.dropDuplicates(["symbol", "_bucket", *DEDUP_KEY])
-
-    in_bucket = Window.partitionBy("symbol", "_bucket").orderBy(*scoring_order())
-    numbered = f.withColumn("_rb", F.row_number().over(in_bucket))
-    if materialize and not numbered.isStreaming:
-        from tickflow.session import cut_lineage
-
-        numbered = cut_lineage(numbered.sparkSession, numbered, "scoring", "numbered")
-
-    # Bucket sizes come from the numbered rows themselves, so both branches
-    # share one shuffle of the features and the log is decoded once.
-    counts = numbered.groupBy("symbol", "_bucket").agg(F.max("_rb").alias("_n"))
-    running = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("symbol", "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_base"))
-
-    rn = numbered.join(offsets, ["symbol", "_bucket"]).withColumn("_rn", F.col("_base") + F.col("_rb"))
+        # Keying on the symbol too keeps every other column fixed-width, so the
+        # copies collapse in a map-side hash aggregate before any shuffle.
+        f = f.dropDuplicates(["symbol", *DEDUP_KEY])
+
+    # Range partitioning on the full scoring order splits any hot symbol or
+    # time bucket over many tasks; within a partition, rows are numbered in
+    # sorted order by their position.
+    order = [F.col("symbol")] + scoring_order()
+    ranged = f.repartitionByRange(width, *order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    from tickflow.session import cut_lineage
+
+    ranged = cut_lineage(spark, ranged, "scoring", "ranged")
+
+    # Per (symbol, partition): first position and row count; a running total
+    # over partitions gives each symbol's rows their global numbers.
+    spans = ranged.groupBy("symbol", "_pid").agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy("symbol").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("symbol", "_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+
+    rn = ranged.join(spans, ["symbol", "_pid"]).withColumn("_rn", F.col("_base") + F.col("_pos") - F.col("_first") + 1)
     pos = F.col("_rn") - 1
     chunk = TM.floor_div(pos, chunk_rows)
     in_tail = F.pmod(pos, F.lit(chunk_rows)) >= F.lit(chunk_rows - halo)
@@ -120,11 +128,11 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     )
     # Row frames cost ~150 aggregate updates per row, so this shuffle keeps the
     # session's configured parallelism instead of being merged by byte size.
-    width = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = copies.repartition(width, "symbol", "_chunk")
     scored = _frames(copies, ["symbol", "_chunk"], [F.col("_rn")], preceding, threshold_preceding,
                      risk_scale, multiplier)
-    kept = scored.where(F.col("_chunk") == F.col("_home")).drop("_bucket", "_rb", "_base", "_rn", "_home", "_chunk")
+    kept = scored.where(F.col("_chunk") == F.col("_home")).drop(
+        "_pid", "_pos", "_first", "_base", "_rn", "_home", "_chunk")
     if "event_time" in derived:
         kept = kept.withColumn("event_time", TM.ms_to_second(F.col("trade_time")))
     if "row_date" in derived:

@@ -3,7 +3,8 @@
 ``register_views`` makes the tables and every derived stage queryable with
 ``spark.sql``: the raw tables under their own names, then ``trades_features``,
 ``ml_expert_inference`` (scores), ``ml_risk_analysis`` (levels) and
-``ml_final_alerts`` (alerts).  Views are lazy; nothing runs until queried.
+``ml_final_alerts`` (alerts).  With the default plain window the views are
+lazy; a ``chunk_rows`` value runs the chunked scorer's numbering job first.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def register_views(spark: SparkSession, root: str, chunk_rows: int | None = None
         src.read_table(spark, root, name).createOrReplaceTempView(name)
     features = L.features(src.trade_log(spark, root))
     features.createOrReplaceTempView("trades_features")
-    scored = S.score(features, chunk_rows=chunk_rows, dedupe=False, materialize=False)
+    scored = S.score(features, chunk_rows=chunk_rows, dedupe=False)
     scored.createOrReplaceTempView("ml_expert_inference")
     S.classify(scored).createOrReplaceTempView("ml_risk_analysis")
     S.alerts(scored).createOrReplaceTempView("ml_final_alerts")
