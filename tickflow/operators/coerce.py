@@ -128,15 +128,15 @@ def dedup_log_trades(log: DataFrame, now_ms: int | None = None) -> DataFrame:
     """One row per ``(symbol, trade_id)`` for trades the producer published more than once.
 
     Values come from the copy at the smallest ``(topic, partition, offset)``;
-    ``copies`` counts the distinct accepted records of the pair.  Both
-    aggregations run on one shuffle by ``(symbol, trade_id)``.
+    ``copies`` counts the distinct accepted records of the pair.  Both steps
+    aggregate map-side before their shuffle, so a trade retried many times
+    (or a record landed many times) never gathers its rows in one task.
     """
     acc = accepted(outcomes(log, now_ms)).where(F.col("trade_id").isNotNull())
-    acc = acc.repartition("symbol", "trade_id")
+    pos = F.struct(*RECORD_KEY)
     per_record = acc.groupBy("symbol", "trade_id", *RECORD_KEY).agg(
-        F.first(F.struct("price", "quantity", "is_buyer_maker", "timestamp")).alias("v")
+        F.min(F.struct("price", "quantity", "is_buyer_maker", "timestamp")).alias("v")
     )
-    pos = F.struct(*RECORD_KEY)
     return per_record.groupBy("symbol", "trade_id").agg(
         F.min_by("v", pos).alias("v"), F.count("*").alias("copies")
     ).select("symbol", "trade_id", "v.price", "v.quantity", "v.is_buyer_maker", "v.timestamp", "copies")
