@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck, spark_rows
 from tickflow.plans import batch as B

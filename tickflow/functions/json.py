@@ -179,8 +179,3 @@ def integer_of(key: str, prefix: str = "") -> Column:
 def json_of(key: str, prefix: str = "") -> Column:
     """The value rendered as JSON text, or ``null`` when the key is absent."""
     return F.coalesce(F.to_json(_v(key, prefix)), F.lit("null"))
-
-
-def work_columns(df: DataFrame) -> list[str]:
-    """The ``_``-prefixed working columns of ``df``."""
-    return [c for c in df.columns if c.startswith("_")]

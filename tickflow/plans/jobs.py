@@ -33,12 +33,6 @@ LOG_RECORD = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
-FRAME_REJECT = T.StructType([
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("reject_reason", T.StringType()),
-])
-
 ALERT_COLUMNS = ["symbol", "row_date", "window_start", "alert_type", "risk_level", "description", "trade_id"]
 
 ALERTS = T.StructType([

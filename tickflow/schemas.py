@@ -50,20 +50,6 @@ BAND_STEPS = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
-# The ten-field trade record the scoring job declares on its source.
-TRADE_RECORD_FIELDS = [
-    ("event_type", T.StringType()),
-    ("timestamp", T.LongType()),
-    ("symbol", T.StringType()),
-    ("trade_id", T.LongType()),
-    ("price", T.StringType()),
-    ("quantity", T.StringType()),
-    ("buyer_id", T.LongType()),
-    ("seller_id", T.LongType()),
-    ("trade_time", T.LongType()),
-    ("is_buyer_maker", T.BooleanType()),
-]
-
 # Exchange payload keys, in record order, for each named record field.
 FRAME_KEYS = {
     "event_type": "e",
