@@ -218,3 +218,32 @@ def test_stream_equals_batch_over_rows_not_dropped(spark, sf001):
         for a, b in zip(rows, batch[k]):
             for x, y in zip(a, b):
                 assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (k, a, b)
+
+
+def test_chunked_stream_scorer_equals_batch_over_kept_rows(spark, sf001):
+    work = tempfile.mkdtemp(prefix="chunked-", dir="/tmp")
+    slices, tail = _landed_log(spark, sf001, None, files=5)
+    folder = os.path.join(work, "in")
+    _land(spark, slices + [tail], folder)
+    subs = src.subscriptions(spark, sf001)
+    stream = src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1)
+    SJ.run_to_end(SJ.start_indicators_chunked(stream, subs, os.path.join(work, "b"), os.path.join(work, "bcp"),
+                                              available_now=True, chunk_rows=150))
+    late = SJ.read_late_rows(spark, os.path.join(work, "b"))
+    log = L.for_group(src.trade_log(spark, sf001), subs, "risk-scorer").join(
+        late.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
+    key = ["symbol", "trade_id", "trade_time", "price"]
+
+    def rows(df):
+        out = collections.defaultdict(list)
+        for r in df.collect():
+            out[tuple(getattr(r, k) for k in key)].append(
+                tuple(-1.0 if getattr(r, c) is None else getattr(r, c) for c in ("z_score", "dynamic_threshold")))
+        return {k: sorted(v) for k, v in out.items()}
+
+    ra = rows(S.score(L.features(log, dedupe=False), chunk_rows=None).where(F.col("symbol") != "ZZSENTINEL"))
+    rb = rows(SJ.read_indicators(spark, os.path.join(work, "b")))
+    assert set(ra) == set(rb) and sum(map(len, ra.values())) == sum(map(len, rb.values()))
+    for k in ra:
+        for x, y in zip(ra[k], rb[k]):
+            assert all(math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-12) for p, q in zip(x, y)), (k, x, y)

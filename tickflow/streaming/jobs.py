@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -353,3 +353,105 @@ def start_whales(trades: DataFrame, out: str, checkpoint: str, min_notional: flo
     whales = M.whale_trades(trades, min_notional=min_notional, ordered=False)
     w = whales.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, REFRESH).start()
+
+
+# ---------------------------------------------------------------- scoring at scale
+
+_FEATURES = ["topic", "partition", "offset", "symbol", "trade_id", "trade_time", "price", "event_time"]
+_SLOT_STATE = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("max_now", T.TimestampType()),
+    T.StructField("max_before", T.TimestampType()),
+])
+
+
+def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str,
+                             delay_seconds: float = 1.0, available_now: bool = False, group: str = SCORER_GROUP,
+                             chunk_rows: int = S.DEFAULT_CHUNK_ROWS, **params):
+    """Score the group's topics per micro-batch with the chunked batch scorer.
+
+    Same release order and values as :func:`start_indicators`, but a symbol
+    holding most of a micro-batch is spread over many tasks: each batch
+    scores its released rows together with every symbol's last
+    ``preceding + threshold_preceding`` rows, using the range-partitioned
+    chunked windows of :func:`tickflow.operators.scoring.score`.
+
+    A row is dropped as late when its event time is at or below the largest
+    event time read in earlier batches minus the delay.  Rows wait until the
+    watermark of everything read so far passes them, so no later row can
+    precede a released one.  (Spark's stateful operator applies the watermark
+    one batch later; this job does not depend on it.)
+
+    State lives in two table slots under ``<out>/_state`` (``batch_id`` mod 2):
+    pending rows, each symbol's recent rows, and the largest event time read.
+    Batch ``N`` reads slot ``N-1`` and overwrites slot ``N``, so a replayed
+    batch reads the same state again.  Outputs go to ``batch_id=N``
+    partitions under ``<out>/indicators``, ``<out>/alerts`` and ``<out>/late``.
+    """
+    feats = L.features(L.for_group(log, subscriptions, group), dedupe=False).select(*_FEATURES)
+    spark = log.sparkSession
+    keep_rows = params.get("preceding", 100) + params.get("threshold_preceding", 50)
+    delay_us = int(round(delay_seconds * 1_000_000))
+    state = os.path.join(out, "_state")
+    feature_schema = T.StructType([f for f in feats.schema.fields])
+
+    def slot(name: str, batch_id: int) -> str:
+        return os.path.join(state, f"slot={batch_id % 2}", name)
+
+    def read_slot(name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        path = slot(name, batch_id)
+        rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+        return rows
+
+    def watermark(ts):
+        base = F.unix_micros(F.lit(ts)) if ts is not None else F.lit(delay_us)
+        return F.timestamp_micros(base - F.lit(delay_us))
+
+    def step(df: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            prev = read_slot("max", _SLOT_STATE, batch_id - 1).where(F.col("batch") == batch_id - 1).first()
+        else:
+            prev = None
+        max_prev = prev.max_now if prev else None
+        df = df.persist()
+        try:
+            seen = df.agg(F.max("event_time").alias("m")).first().m
+            max_now = max([t for t in (max_prev, seen) if t is not None], default=None)
+            late_wm = watermark(max_prev)
+            late = df.where(F.col("event_time") <= late_wm)
+            batch_writer([(lambda d: d.select("topic", "partition", "offset", "symbol", "event_time",
+                                              late_wm.alias("watermark"),
+                                              (F.unix_millis(late_wm) + F.lit(int(delay_seconds * 1000))
+                                               - F.unix_millis("event_time")).alias("lag_ms")),
+                           os.path.join(out, "late"), [])])(late, batch_id)
+            fresh = df.where(F.col("event_time") > late_wm)
+            pending = read_slot("pending", feature_schema, batch_id - 1) if batch_id > 0 else fresh.limit(0)
+            history = read_slot("history", feature_schema, batch_id - 1) if batch_id > 0 else fresh.limit(0)
+            pool = pending.unionByName(fresh).dropDuplicates(L.RECORD_KEY)
+            release_wm = watermark(max_now)
+            ready = pool.where(F.col("event_time") <= release_wm)
+            waiting = pool.where(F.col("event_time") > release_wm)
+            frame_input = history.withColumn("_hist", F.lit(True)).unionByName(ready.withColumn("_hist", F.lit(False)))
+            scored = S.score(frame_input, chunk_rows=chunk_rows, dedupe=False, **params)
+            scored = scored.where(~F.col("_hist")).withColumn("row_date", TM.ms_to_date_string(F.col("trade_time")))
+            scored = scored.persist()
+            batch_writer([
+                (lambda d: d.select(*schemas.INDICATORS.fieldNames()), os.path.join(out, "indicators"), ["symbol"]),
+                (lambda d: S.alerts(d).select("symbol", "row_date", "window_start", "alert_type", "risk_level",
+                                              "description", "trade_id"), os.path.join(out, "alerts"), []),
+            ])(scored, batch_id)
+            scored.unpersist()
+            recent = frame_input.drop("_hist")
+            newest = Window.partitionBy("symbol").orderBy(
+                F.col("trade_time").desc(), F.col("trade_id").desc_nulls_last(), F.col("topic").desc(),
+                F.col("partition").desc(), F.col("offset").desc())
+            kept = recent.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= keep_rows).drop("_r")
+            kept.write.mode("overwrite").parquet(slot("history", batch_id))
+            waiting.write.mode("overwrite").parquet(slot("pending", batch_id))
+            spark.createDataFrame([(batch_id, max_now, max_prev)], _SLOT_STATE).coalesce(1) \
+                .write.mode("overwrite").parquet(slot("max", batch_id))
+        finally:
+            df.unpersist()
+
+    w = feats.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now, CHECKPOINT_INTERVAL).start()
