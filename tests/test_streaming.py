@@ -247,3 +247,29 @@ def test_chunked_stream_scorer_equals_batch_over_kept_rows(spark, sf001):
     for k in ra:
         for x, y in zip(ra[k], rb[k]):
             assert all(math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-12) for p, q in zip(x, y)), (k, x, y)
+
+
+def test_chunked_stream_scorer_restart_changes_nothing(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="chunked-restart-", dir="/tmp")
+    slices, tail = _landed_log(spark, sf0001, None, files=4)
+    subs = src.subscriptions(spark, sf0001)
+
+    def run(folder, out):
+        stream = src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1)
+        SJ.run_to_end(SJ.start_indicators_chunked(stream, subs, out, out + "_cp", available_now=True, chunk_rows=150))
+
+    whole = os.path.join(work, "whole")
+    _land(spark, slices + [tail], whole)
+    run(whole, os.path.join(work, "once"))
+    split = os.path.join(work, "split")
+    _land(spark, slices[:2], split)
+    run(split, os.path.join(work, "twice"))
+    _land(spark, slices[2:] + [tail], split, start=2)
+    run(split, os.path.join(work, "twice"))
+    run(split, os.path.join(work, "twice"))
+    cols = ["symbol", "trade_id", "trade_time", "price", "z_score", "risk_score", "dynamic_threshold"]
+    once = sorted(map(tuple, SJ.read_indicators(spark, os.path.join(work, "once")).select(*cols).collect()),
+                  key=lambda r: tuple("" if x is None else str(x) for x in r))
+    twice = sorted(map(tuple, SJ.read_indicators(spark, os.path.join(work, "twice")).select(*cols).collect()),
+                   key=lambda r: tuple("" if x is None else str(x) for x in r))
+    assert once == twice and len(once) > 0
