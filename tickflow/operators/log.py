@@ -23,8 +23,14 @@ MAX_SUBSCRIBED_TOPICS = 100_000
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(topic, partition, offset)``; landed copies are identical."""
-    return df.dropDuplicates(RECORD_KEY)
+    """Keep one row per ``(topic, partition, offset)``.
+
+    Rows equal in those keys are landed copies of one record, identical in
+    every column, so removing duplicate rows keeps exactly one per record.
+    Grouping on all columns keeps the aggregate hash-based (no sort) and
+    collapses copies map-side before the shuffle.
+    """
+    return df.distinct()
 
 
 RECORD_FIELDS = ["event_type", "timestamp", "symbol", "trade_id", "price", "quantity", "buyer_id", "seller_id",
