@@ -35,11 +35,11 @@ def _land(spark, frames, folder, start=0):
             os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def _record(spark, rows):
+def _record(spark, rows, symbol="TESTUSDT"):
     """Made-up log records ``(offset, trade_time_ms, price)`` for one test symbol."""
     out = []
     for off, t, p in rows:
-        body = {"event_type": "trade", "symbol": "TESTUSDT", "trade_id": off, "price": str(p), "quantity": "1",
+        body = {"event_type": "trade", "symbol": symbol, "trade_id": off, "price": str(p), "quantity": "1",
                 "trade_time": t, "is_buyer_maker": True}
         out.append((b"testusdt", json.dumps(body).encode(), TOPIC, 0, off, None, 0))
     return spark.createDataFrame(out, LOG_SCHEMA).withColumn("timestamp", F.timestamp_millis(F.lit(0)))
@@ -273,3 +273,24 @@ def test_chunked_stream_scorer_restart_changes_nothing(spark, sf0001):
     twice = sorted(map(tuple, SJ.read_indicators(spark, os.path.join(work, "twice")).select(*cols).collect()),
                    key=lambda r: tuple("" if x is None else str(x) for x in r))
     assert once == twice and len(once) > 0
+
+
+def test_quiet_symbol_is_released_and_keeps_its_history(spark):
+    work = tempfile.mkdtemp(prefix="quiet-", dir="/tmp")
+    s = 1000
+    files = [
+        _record(spark, [(0, 10 * s, 100), (1, 11 * s, 101)], "AAAUSDT").unionByName(
+            _record(spark, [(2, 10 * s, 50), (3, 12 * s, 52)], "BBBUSDT")),
+        _record(spark, [(4, 20 * s, 102), (5, 30 * s, 103)], "AAAUSDT"),
+        _record(spark, [(6, 40 * s, 104), (7, 50 * s, 105)], "AAAUSDT"),
+        _record(spark, [(8, 60 * s, 51), (9, 61 * s, 53)], "BBBUSDT"),
+        _record(spark, [(10, 900 * s, 1)], "ZZSENTINEL"),
+    ]
+    _land(spark, files, os.path.join(work, "in"))
+    _run_scorer(spark, os.path.join(work, "in"), os.path.join(work, "out"))
+    got = {r.trade_id: r for r in SJ.read_indicators(spark, os.path.join(work, "out")).collect()}
+    assert set(got) == set(range(10))
+    prices = [50.0, 52.0, 51.0, 53.0]
+    mean = sum(prices) / 4
+    std = (sum((p - mean) ** 2 for p in prices) / 3) ** 0.5
+    assert math.isclose(got[9].z_score, (53.0 - mean) / std, rel_tol=1e-9)
