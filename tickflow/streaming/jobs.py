@@ -201,7 +201,12 @@ LATE_ROWS = T.StructType([
     T.StructField("lag_ms", T.LongType()),
 ])
 
-_MAX_SEEN = T.StructType([T.StructField("max_event_time", T.TimestampType())])
+
+_SLOT_STATE = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("max_now", T.TimestampType()),
+    T.StructField("max_before", T.TimestampType()),
+])
 
 
 def start_late_reporter(log: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str,
@@ -211,22 +216,29 @@ def start_late_reporter(log: DataFrame, subscriptions: DataFrame, out: str, chec
     Spark drops a row in batch ``N`` when its event time is at or below the
     watermark of batch ``N - 1``: the largest event time of batches before
     ``N - 1`` minus the delay (the epoch before any data).  This job replays
-    that rule.  Each batch's largest event time is kept under
-    ``<out>/max_seen`` by batch id, so a replayed batch sees the same
-    watermark again; late rows land under ``<out>/late``.  Both queries must
-    read the same files with the same ``maxFilesPerTrigger``.
+    that rule.  The largest event times are kept in two state slots under
+    ``<out>/_state`` (batch id mod 2), so the state stays one row however
+    long the stream runs and a replayed batch reads the same slot again; late
+    rows land under ``<out>/late``.  Both queries must read the same files
+    with the same ``maxFilesPerTrigger``.
     """
     feats = L.features(L.for_group(log, subscriptions, group), dedupe=False)
     spark = log.sparkSession
-    max_path = os.path.join(out, "max_seen")
     late_path = os.path.join(out, "late")
     delay_us = int(round(delay_seconds * 1_000_000))
 
+    def slot(batch_id: int) -> str:
+        return os.path.join(out, "_state", f"slot={batch_id % 2}")
+
     def report(df: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, max_path, _MAX_SEEN).where(F.col("batch_id") < batch_id - 1)
-        prev = seen.agg(F.max("max_event_time")).first()[0]
-        prev_us = F.unix_micros(F.lit(prev)) if prev is not None else F.lit(delay_us)
-        wm = F.timestamp_micros(prev_us - F.lit(delay_us))
+        prev = None
+        if batch_id > 0 and path_exists(spark, slot(batch_id - 1)):
+            prev = spark.read.schema(_SLOT_STATE).parquet(slot(batch_id - 1)).where(
+                F.col("batch") == batch_id - 1).first()
+        max_prev = prev.max_now if prev else None
+        max_before = prev.max_before if prev else None
+        base = F.unix_micros(F.lit(max_before)) if max_before is not None else F.lit(delay_us)
+        wm = F.timestamp_micros(base - F.lit(delay_us))
         df.persist()
         try:
             late = df.where(F.col("event_time") <= wm).select(
@@ -234,7 +246,10 @@ def start_late_reporter(log: DataFrame, subscriptions: DataFrame, out: str, chec
                 (F.unix_millis(wm) + F.lit(int(delay_seconds * 1000)) - F.unix_millis(F.col("event_time"))).alias("lag_ms"),
             )
             batch_writer([(lambda d: d, late_path, [])])(late, batch_id)
-            batch_writer([(lambda d: d, max_path, [])])(df.agg(F.max("event_time").alias("max_event_time")), batch_id)
+            seen = df.agg(F.max("event_time").alias("m")).first().m
+            max_now = max([t for t in (max_prev, seen) if t is not None], default=None)
+            spark.createDataFrame([(batch_id, max_now, max_prev)], _SLOT_STATE).coalesce(1) \
+                .write.mode("overwrite").parquet(slot(batch_id))
         finally:
             df.unpersist()
 
@@ -358,11 +373,6 @@ def start_whales(trades: DataFrame, out: str, checkpoint: str, min_notional: flo
 # ---------------------------------------------------------------- scoring at scale
 
 _FEATURES = ["topic", "partition", "offset", "symbol", "trade_id", "trade_time", "price", "event_time"]
-_SLOT_STATE = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("max_now", T.TimestampType()),
-    T.StructField("max_before", T.TimestampType()),
-])
 
 
 def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str,
