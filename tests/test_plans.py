@@ -41,3 +41,14 @@ def test_latest_trades_is_a_top_k(spark, sf001):
 
 def test_band_steps_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(B.volatility_bands(spark, sf001))
+
+
+def test_range_prunes_day_partitions_of_the_trade_table(spark, sf0001):
+    from tickflow.operators import market as M
+    from tickflow.plans import jobs as JB
+
+    table = JB.log_to_trade_table(spark, sf0001, now_ms=1_777_000_000_000)
+    rows = M.in_range(table, start="2026-05-05T00:00:00", end="2026-05-05T00:30:00")
+    scan = [line for line in _plan(rows).split("\n") if "PartitionFilters" in line][0]
+    assert "trade_date" in scan.split("PartitionFilters")[1].split("]")[0]
+    assert rows.count() == table.where("timestamp between '2026-05-05 00:00:00' and '2026-05-05 00:30:00'").count()
