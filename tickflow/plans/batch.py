@@ -25,6 +25,9 @@ WRITER_GROUP = "tick-table-writer"
 
 SCORE_KEY = ["topic", "partition", "offset", "symbol", "trade_id", "trade_time", "price"]
 
+# The feature columns the scorer reads; the rest of the record is never decoded for scoring.
+SCORE_INPUT = [*SCORE_KEY, "event_time", "row_date"]
+
 
 # ------------------------------------------------------------------ frames
 
@@ -131,7 +134,7 @@ def scored(spark: SparkSession, root: str, group: str | None = None, chunk_rows:
     log = src.trade_log(spark, root)
     if group is not None:
         log = L.for_group(log, src.subscriptions(spark, root), group)
-    return S.score(L.features(log, dedupe=False), chunk_rows=chunk_rows, **params)
+    return S.score(L.features(log, dedupe=False).select(*SCORE_INPUT), chunk_rows=chunk_rows, **params)
 
 
 def rolling_price_stats(spark: SparkSession, root: str) -> DataFrame:

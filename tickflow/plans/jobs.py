@@ -21,7 +21,7 @@ from tickflow.operators import frames as FR
 from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
-from tickflow.plans.batch import SCORER_GROUP, WRITER_GROUP
+from tickflow.plans.batch import SCORE_INPUT, SCORER_GROUP, WRITER_GROUP
 from tickflow.session import run_folder
 from tickflow.sources import sinks
 from tickflow.sources import tables as src
@@ -74,7 +74,7 @@ def frames_to_log(spark: SparkSession, root: str, out: str | None = None, prefix
 
 def _scored_log(spark: SparkSession, root: str, chunk_rows: int | None) -> DataFrame:
     log = L.for_group(src.trade_log(spark, root), src.subscriptions(spark, root), SCORER_GROUP)
-    return S.score(L.features(log, dedupe=False), chunk_rows=chunk_rows)
+    return S.score(L.features(log, dedupe=False).select(*SCORE_INPUT), chunk_rows=chunk_rows)
 
 
 def log_to_indicators(spark: SparkSession, root: str, out: str | None = None,
