@@ -133,3 +133,20 @@ def test_dashboard_refresh_agrees_with_panel_queries(spark, sf001):
     vol = B.volatility_per_minute(spark, sf001).where("symbol = 'BTCUSDT'").agg(F.max("volatility")).first()[0]
     assert math.isclose(rows[("volatility", "BTCUSDT", "max")][0], vol)
     assert rows[("volatility", "BTCUSDT", "last")][1] is not None or rows[("volatility", "BTCUSDT", "last")][0] is None
+
+
+def test_plain_decimal_round_trips_any_finite_double(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.floats(allow_nan=False, allow_infinity=False))
+    def collect(x):
+        values.append(x)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", TX.plain_decimal(F.col("x")).alias("s")).collect():
+        assert "E" not in r.s and float(r.s) == r.x, (r.x, r.s)
