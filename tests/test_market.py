@@ -150,3 +150,15 @@ def test_plain_decimal_round_trips_any_finite_double(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for r in df.select("x", TX.plain_decimal(F.col("x")).alias("s")).collect():
         assert "E" not in r.s and float(r.s) == r.x, (r.x, r.s)
+
+
+def test_dashboard_last_minutes_window(spark, sf001):
+    from tickflow.plans import batch as B
+    from tickflow.plans import jobs as JB
+
+    rows = {(r.panel, r.symbol, r.reduction): r.value
+            for r in JB.dashboard_refresh(spark, sf001, last_minutes=30).collect()}
+    newest = spark.read.parquet(f"{sf001}/trades.parquet").agg(F.max("timestamp")).first()[0]
+    start = newest - dt.timedelta(minutes=30)
+    assert rows[("trades", None, "sum")] == B.trades_in_range(spark, sf001, start, newest).first().trades
+    assert rows[("trades", None, "sum")] < B.trades_in_range(spark, sf001).first().trades

@@ -162,14 +162,23 @@ def _reduce(df: DataFrame, panel: str, value: str, reductions: list[str], order:
 
 
 def dashboard_refresh(spark: SparkSession, root: str, start=None, end=None,
-                      symbols=DASHBOARD_SYMBOLS) -> DataFrame:
+                      symbols=DASHBOARD_SYMBOLS, last_minutes: float | None = None) -> DataFrame:
     """All fourteen dashboard panel queries, reduced to their legend values.
 
     One row per ``(panel, symbol, reduction)`` with the value and, where the
     dashboard colours the panel, its band.  Per-symbol panels are computed
-    for ``symbols`` in one pass each, not once per symbol.
+    for ``symbols`` in one pass each, not once per symbol.  ``last_minutes``
+    sets the range to that many minutes ending at the newest stored trade
+    (the dashboard shows the last 30); the latest-price panels ignore it.
     """
+    import datetime as _dt
+
     trades = src.trades(spark, root)
+    if last_minutes is not None and start is None and end is None:
+        newest = trades.agg(F.max("timestamp")).first()[0]
+        if newest is not None:
+            end = newest
+            start = newest - _dt.timedelta(minutes=last_minutes)
     steps = src.band_steps(spark, root)
     syms = list(symbols)
     mine = trades.where(F.col("symbol").isin(syms))
