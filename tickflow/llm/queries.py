@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.llm.common import read
+from tickflow.llm.near_dedup import near_duplicates
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.tokens import tokenize_documents
 
@@ -21,3 +22,8 @@ def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None
     """Token count and digests of every document; ``tokenizer`` defaults to a file under ``TOKENIZER_DIR``."""
     path = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return tokenize_documents(read(spark, root, "documents"), path.read_text())
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document, on four-word shingles at a similarity of 0.8."""
+    return near_duplicates(read(spark, root, "documents"), width=4)
