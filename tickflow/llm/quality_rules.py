@@ -137,7 +137,7 @@ def labelled_sample(counts: DataFrame, labels: DataFrame, most_rows: int) -> tup
     return table[:, 1:], table[:, 0] == 0
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, most_labelled: int = 8_000) -> DataFrame:
     """Counts and verdict of every document.
 
     ``base_failed`` marks texts of under ten words or with over a fifth of

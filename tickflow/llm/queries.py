@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickflow.llm.common import read
 from tickflow.llm.near_dedup import near_duplicates
 from tickflow.llm.quality_rules import judge_documents
+from tickflow.llm.repeated_text import without_repeats
 from tickflow.llm.tokens import tokenize_documents
 
 
@@ -27,3 +28,8 @@ def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles at a similarity of 0.8."""
     return near_duplicates(read(spark, root, "documents"), width=4)
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that passages of 400 bytes or more repeat anywhere, and a digest of the rest."""
+    return without_repeats(read(spark, root, "documents")).drop("kept_text")
