@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.llm.common import read
+from tickflow.llm.language import identify_languages
+from tickflow.llm.mixing import mixed
 from tickflow.llm.near_dedup import near_duplicates
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.repeated_text import without_repeats
@@ -33,3 +36,29 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that passages of 400 bytes or more repeat anywhere, and a digest of the rest."""
     return without_repeats(read(spark, root, "documents")).drop("kept_text")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them by a checksum of the id."""
+    docs = read(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return (identify_languages(docs, ~held_out)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident"))
+
+
+def content_form() -> Column:
+    """What a text looks like: a table, a notice with contact details, or prose.  The tables carry no other topic."""
+    return F.expr("CASE WHEN text LIKE '%|%|%|%' THEN 'table' WHEN text LIKE '%@%.%' THEN 'contact' ELSE 'prose' END")
+
+
+def token_estimate() -> Column:
+    """About four bytes of text make a token."""
+    return F.expr("ceil(octet_length(text) / 4)")
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Sampling probability and decision for every document, balanced over source, language and topic."""
+    docs = read(spark, root, "documents")
+    columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": content_form()}
+    return mixed(docs, columns, token_estimate()).select(
+        "doc_id", "mix_source", "mix_lang", "mix_topic", "mix_tokens", "mix_probability", "mixed_in")
