@@ -168,10 +168,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     classes = some.groupBy("identity").agg(F.min(F.struct("doc_id", "tokens")).alias("first"))
     rows = saved(classes.select("first.doc_id", "first.tokens", F.col("first.doc_id").alias("part")))
 
-    # Only sets that share a token with another one need their full sets.
-    first = path_nodes(rows, range(trees))
-    shared = first.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
-    met = first.join(shared, "node", "left_semi").select("doc_id").distinct()
+    # Only sets that agree with another one on some pair of tokens need their full sets.
+    # Of 12 pairs, a set of similarity 0.8 agrees on none with a chance of 5 in a million.
+    pairs = F.array(*[F.xxhash64(F.lit(i), F.col("tokens")[i], F.col("tokens")[i + 1]) for i in range(0, TOKENS, 2)])
+    first = rows.select("doc_id", F.explode(pairs).alias("pair"))
+    shared = first.groupBy("pair").agg(F.count("*").alias("n")).where("n > 1").select("pair")
+    met = first.join(shared, "pair", "left_semi").select("doc_id").distinct()
     rows = saved(rows.join(met, "doc_id", "left_semi"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = saved(full_sets(texts.join(rows.select("doc_id"), "doc_id", "left_semi"), width))
