@@ -12,9 +12,11 @@ from tickflow.llm.common import read
 from tickflow.llm.language import identify_languages
 from tickflow.llm.mixing import mixed
 from tickflow.llm.near_dedup import near_duplicates
+from tickflow.llm.nearest import nearest
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.repeated_text import without_repeats
 from tickflow.llm.tokens import tokenize_documents
+from tickflow.llm.web_archive import archive_pages
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +64,18 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     columns = {"source": F.col("source"), "lang": F.col("lang"), "topic": content_form()}
     return mixed(docs, columns, token_estimate()).select(
         "doc_id", "mix_source", "mix_lang", "mix_topic", "mix_tokens", "mix_probability", "mixed_in")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest(read(spark, root, "embeddings"))
+
+
+def page_captures(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back through the merged index.
+
+    The table has no capture time; page ids follow the crawl, a page a second.
+    """
+    pages = read(spark, root, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id")))
+    return archive_pages(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                                       "url_key", "captured_at", "part", "place", "archive", "offset")
