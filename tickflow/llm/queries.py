@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.common import read
 from tickflow.llm.language import identify_languages
+from tickflow.llm.licenses import scan_licenses
 from tickflow.llm.mixing import mixed
 from tickflow.llm.near_dedup import near_duplicates
 from tickflow.llm.nearest import nearest
@@ -24,10 +25,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return judge_documents(read(spark, root, "documents"), read(spark, root, "labels"))
 
 
+def tokenizer_spec(path: str | None = None) -> str:
+    """Text of a tokenizer file; ``path`` defaults to a file under ``TOKENIZER_DIR``."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text()
+
+
 def document_tokens(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Token count and digests of every document; ``tokenizer`` defaults to a file under ``TOKENIZER_DIR``."""
-    path = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return tokenize_documents(read(spark, root, "documents"), path.read_text())
+    """Token count of every document, and digests of its ids and of the text decoded from them."""
+    tokens = tokenize_documents(read(spark, root, "documents"), tokenizer_spec(tokenizer))
+    return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +85,8 @@ def page_captures(spark: SparkSession, root: str) -> DataFrame:
     pages = read(spark, root, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id")))
     return archive_pages(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
                                        "url_key", "captured_at", "part", "place", "archive", "offset")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document."""
+    return scan_licenses(read(spark, root, "documents"))

@@ -206,7 +206,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     same = near.groupBy("suffix", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "low")).alias("first"))
     ends = (same.groupBy("suffix").agg(F.min("times").alias("fewest"), F.count("*").alias("kinds")).where("fewest = 1")
             .select("suffix", F.ceil(F.col("kinds") / ENDS).cast("int").alias("salts")))
-    judged = saved(near.join(same, ["suffix", "whole"]).join(ends, "suffix", "left")
+    judged = saved(near.join(same.join(ends, "suffix", "left"), ["suffix", "whole"])
                    .withColumn("looked", F.expr("salts is not null and (times = 1 or first = struct(doc_id, low))"))
                    .where("times > 1 or looked").select("suffix", "doc_id", "low", "n", "times", "looked", "salts"))
     looked = judged.where("looked").groupBy("doc_id").agg(F.collect_list(F.struct("suffix", "low", "n", "salts")).alias("entries"))

@@ -238,10 +238,10 @@ def transducer(spec: str) -> Transducer:
 
 
 def tokenize_documents(docs: DataFrame, spec: str) -> DataFrame:
-    """Every document's token count, and digests of its ids and of the text decoded from them.
+    """Every document's token count, its ``ids`` and the text ``decoded`` from them.
 
-    ``spec`` is the tokenizer file's JSON text.  Ids are hashed as decimal
-    numbers joined by single spaces.  A null or empty text has no tokens.
+    ``spec`` is the tokenizer file's JSON text.  Ids are decimal numbers joined
+    by single spaces.  A null or empty text has no tokens and empty columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
@@ -249,12 +249,10 @@ def tokenize_documents(docs: DataFrame, spec: str) -> DataFrame:
         machine = transducer(shared.value)
         for rows, _, _ in text_blocks(batches):
             found = machine.encode_texts([t or "" for t in rows.column(1).to_pylist()])
+            ids, decoded = zip(*found)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0),
-                 pa.array([ids.count(" ") + bool(ids) for ids, _ in found], pa.int64()),
-                 pa.array([hashlib.sha256(ids.encode()).hexdigest() for ids, _ in found], pa.string()),
-                 pa.array([hashlib.sha256(text.encode()).hexdigest() for _, text in found], pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [rows.column(0), pa.array([i.count(" ") + bool(i) for i in ids], pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                names=["doc_id", "n_tokens", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        run, "doc_id long, n_tokens long, ids string, decoded string")
