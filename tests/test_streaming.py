@@ -13,6 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators import coerce as C
 from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
@@ -55,26 +56,20 @@ def _run_scorer(spark, folder, out):
     return SJ.run_to_end(q)
 
 
-def test_late_rows_are_dropped_and_counted(spark):
+def test_late_rows_are_dropped_and_reported(spark):
+    """A row is late when it is at or below the largest time of earlier batches minus a second."""
     work = tempfile.mkdtemp(prefix="late-", dir="/tmp")
     batches = [[(0, 0, 100), (1, 10_000_000, 101)],
-               [(2, 5_000_000, 102), (3, 20_000_000, 103)],
-               [(4, 8_000_000, 104), (5, 9_000_000, 105), (6, 9_001_000, 106), (7, 30_000_000, 107)],
+               [(2, 5_000_000, 102), (3, 20_000_000, 103), (4, 9_999_000, 104), (5, 10_000_000, 105)],
+               [(6, 8_000_000, 106), (7, 30_000_000, 107)],
                [(8, 90_000_000, 1)]]
     _land(spark, [_record(spark, b) for b in batches], os.path.join(work, "in"))
-    progress = _run_scorer(spark, os.path.join(work, "in"), os.path.join(work, "out"))
-    got = sorted(r.trade_id for r in SJ.read_indicators(spark, os.path.join(work, "out")).collect())
-    dropped = SJ.dropped_as_late(progress)
-    assert dropped + len(got) == 8
-    assert {1, 2, 3, 7} <= set(got) and 8 not in got and {4, 5, 6}.isdisjoint(got)
-
     log = src.stream_table(spark, os.path.join(work, "in"), "trade_log", max_files_per_trigger=1)
-    q = SJ.start_late_reporter(log, _subs(spark), os.path.join(work, "late"), os.path.join(work, "late_cp"),
-                               available_now=True)
-    SJ.run_to_end(q)
-    late = SJ.read_late_rows(spark, os.path.join(work, "late")).collect()
-    assert len(late) == dropped
-    assert set(got).isdisjoint(r.offset for r in late)
+    out = os.path.join(work, "out")
+    SJ.run_to_end(SJ.start_indicators_chunked(log, _subs(spark), out, os.path.join(out, "_cp"), available_now=True))
+    # The row at the epoch itself is at the first watermark.
+    assert sorted(r.offset for r in SJ.read_late_rows(spark, out).collect()) == [0, 2, 4, 6]
+    assert sorted(r.trade_id for r in SJ.read_indicators(spark, out).collect()) == [1, 3, 5, 7]
 
 
 def _landed_log(spark, root, folder, files=4):
@@ -91,46 +86,13 @@ def _landed_log(spark, root, folder, files=4):
         slices.append(log.where(cond).drop("_o"))
         lo = b
     last = log.agg(F.max("timestamp").alias("t")).first().t
-    topic = L.subscribed_topic_list(src.subscriptions(spark, root), "risk-scorer")[0]
+    topic = src.subscriptions(spark, root).where("group_id = 'risk-scorer'").agg(F.min("topic")).first()[0]
     # A made-up record far in the future releases every real row from the scorer's state.
     tail = spark.createDataFrame([(b"s", json.dumps({"symbol": "ZZSENTINEL", "price": "1", "trade_time": 4_000_000_000_000})
                                    .encode(), topic, 0, 2**62, last, 0)], LOG_SCHEMA)
     return slices, tail
 
 
-def test_stream_equals_batch_and_survives_restart(spark, sf0001):
-    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    slices, tail = _landed_log(spark, sf0001, None)
-    folder = os.path.join(work, "in")
-    _land(spark, slices[:2], folder)
-    subs = src.subscriptions(spark, sf0001)
-    out, cp = os.path.join(work, "out"), os.path.join(work, "cp")
-
-    def run():
-        log = src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1)
-        return SJ.run_to_end(SJ.start_indicators(log, subs, out, cp, available_now=True))
-
-    first = run()
-    _land(spark, slices[2:] + [tail], folder, start=2)
-    second = run()
-    again = run()
-    assert SJ.dropped_as_late(again) == 0
-    dropped = SJ.dropped_as_late(first) + SJ.dropped_as_late(second)
-
-    streamed = {(r.symbol, r.trade_id, r.trade_time): r for r in SJ.read_indicators(spark, out).collect()}
-    log = L.for_group(src.trade_log(spark, sf0001), subs, "risk-scorer")
-    batch = {(r.symbol, r.trade_id, r.trade_time): r
-             for r in S.score(L.features(log, dedupe=False), chunk_rows=None).collect()}
-    assert len(streamed) + dropped == len(batch) or dropped > 0
-    if dropped == 0:
-        assert set(streamed) == set(batch)
-        for k, r in streamed.items():
-            b = batch[k]
-            for c in ("z_score", "risk_score", "dynamic_threshold"):
-                x, y = getattr(r, c), getattr(b, c)
-                assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (k, c, x, y)
-
-
 def test_trade_table_restart_appends_nothing_twice(spark, sf0001):
     work = tempfile.mkdtemp(prefix="table-", dir="/tmp")
     slices, _ = _landed_log(spark, sf0001, None)
@@ -148,13 +110,53 @@ def test_trade_table_restart_appends_nothing_twice(spark, sf0001):
     run()
     run()
     from tickflow import schemas
-    from tickflow.operators import coerce as C
     stored = spark.read.schema(schemas.TRADE_TABLE).parquet(table)
     want = C.coerced_trades(L.for_group(src.trade_log(spark, sf0001), subs, "tick-table-writer"), 1_777_000_000_000)
     cols = ["symbol", "price", "quantity", "is_buyer_maker", "timestamp", "trade_id", "trade_date"]
     assert sorted(map(tuple, stored.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 
+def test_late_appends_are_stored_and_counted_once(spark):
+    """Six made-up files with append times hours out of order, copies across files, and a restart."""
+    work = tempfile.mkdtemp(prefix="appends-", dir="/tmp")
+    folder, table, cp = (os.path.join(work, n) for n in ("in", "table", "cp"))
+    hours = [30, 2, 50, 1, 26, 3]
+    files = [_record(spark, [(10 * i + k, 1_700_000_000_000 + k, 100 + k) for k in range(5)])
+             .withColumn("timestamp", F.timestamp_seconds(F.lit(1_700_000_000 + 3600 * h))) for i, h in enumerate(hours)]
+    files[4] = files[4].union(files[0]).union(files[4].limit(2))
+    bad = files[5].limit(1).withColumn("value", F.encode(F.lit("{"), "UTF-8")).withColumn("offset", F.lit(999).cast("long"))
+    files[5] = files[5].union(bad)
+
+    def run():
+        log = src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1)
+        SJ.run_to_end(SJ.start_trade_table(log, None, table, cp, now_ms=0, available_now=True))
+
+    _land(spark, files[:3], folder)
+    run()
+    _land(spark, files[3:], folder, start=3)
+    run()
+    run()
+    assert spark.read.parquet(table).count() == 30
+    counts = {r.outcome: r.records for r in SJ.read_ingest_counts(spark, cp).collect()}
+    assert counts == {"accepted": 30, "malformed_json": 1}
+
+
+def test_counts_cover_every_batch(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="counts-", dir="/tmp")
+    slices, _ = _landed_log(spark, sf0001, None, files=5)
+    _land(spark, slices, os.path.join(work, "in"))
+    before = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        log = src.stream_table(spark, os.path.join(work, "in"), "trade_log", max_files_per_trigger=1)
+        SJ.run_to_end(SJ.start_ingest_counts(log, os.path.join(work, "cp"), now_ms=0, available_now=True))
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", before)
+    got = {(r.topic, r.outcome): r.records for r in SJ.read_ingest_counts(spark, os.path.join(work, "cp")).collect()}
+    want = {(r.topic, r.outcome): r.records for r in C.ingest_counts(src.trade_log(spark, sf0001), 0).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_live_metrics_equal_batch(spark, sf0001, files):
     work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
@@ -183,43 +185,6 @@ def test_live_metrics_equal_batch(spark, sf0001, files):
     assert sorted(map(tuple, lp.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
 
 
-def test_stream_equals_batch_over_rows_not_dropped(spark, sf001):
-    work = tempfile.mkdtemp(prefix="parity-", dir="/tmp")
-    slices, tail = _landed_log(spark, sf001, None, files=6)
-    folder = os.path.join(work, "in")
-    _land(spark, slices + [tail], folder)
-    subs = src.subscriptions(spark, sf001)
-
-    def stream():
-        return src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1)
-
-    progress = SJ.run_to_end(SJ.start_indicators(stream(), subs, os.path.join(work, "out"), os.path.join(work, "cp"),
-                                                 available_now=True))
-    SJ.run_to_end(SJ.start_late_reporter(stream(), subs, os.path.join(work, "late"), os.path.join(work, "lcp"),
-                                         available_now=True))
-    late = SJ.read_late_rows(spark, os.path.join(work, "late"))
-    assert late.count() == SJ.dropped_as_late(progress)
-
-    log = L.for_group(src.trade_log(spark, sf001), subs, "risk-scorer").join(
-        late.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    def grouped(rows):
-        out = collections.defaultdict(list)
-        for r in rows:
-            out[(r.symbol, r.trade_id, r.trade_time, r.price)].append(
-                tuple(-1.0 if getattr(r, c) is None else getattr(r, c) for c in ("z_score", "risk_score",
-                                                                                  "dynamic_threshold")))
-        return {k: sorted(v) for k, v in out.items()}
-
-    batch = grouped(S.score(L.features(log, dedupe=False), chunk_rows=None).collect())
-    streamed = grouped(SJ.read_indicators(spark, os.path.join(work, "out")).collect())
-    assert sum(map(len, streamed.values())) == sum(map(len, batch.values()))
-    assert set(streamed) == set(batch)
-    for k, rows in streamed.items():
-        for a, b in zip(rows, batch[k]):
-            for x, y in zip(a, b):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (k, a, b)
-
-
 def test_chunked_stream_scorer_equals_batch_over_kept_rows(spark, sf001):
     work = tempfile.mkdtemp(prefix="chunked-", dir="/tmp")
     slices, tail = _landed_log(spark, sf001, None, files=5)
@@ -230,6 +195,9 @@ def test_chunked_stream_scorer_equals_batch_over_kept_rows(spark, sf001):
     SJ.run_to_end(SJ.start_indicators_chunked(stream, subs, os.path.join(work, "b"), os.path.join(work, "bcp"),
                                               available_now=True, chunk_rows=150))
     late = SJ.read_late_rows(spark, os.path.join(work, "b"))
+    levels = SJ.read_alerts(spark, os.path.join(work, "b")).groupBy("symbol", "row_date", "risk_level").count()
+    counted = SJ.read_alert_counts(spark, os.path.join(work, "b")).select("symbol", "row_date", "risk_level", "alerts")
+    assert sorted(map(tuple, levels.collect())) == sorted(map(tuple, counted.collect()))
     log = L.for_group(src.trade_log(spark, sf001), subs, "risk-scorer").join(
         late.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
     key = ["symbol", "trade_id", "trade_time", "price"]

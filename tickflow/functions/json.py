@@ -33,9 +33,28 @@ def utf8_text(c: Column) -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
+_AFTER = "~end~"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a variant; null when the text is not one JSON value.
+
+    The parser stops after the first value it reads.  The text is therefore
+    read as the first item of an array that must end with a marker right
+    after it, so anything else that follows the value makes it invalid.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER}"]')))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == _AFTER) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.transform(F.array(whole), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
+def with_parsed(df: DataFrame, text: str) -> DataFrame:
+    """Add ``_json``, the parse of column ``text``, and ``_kind``, its JSON type.
+
+    Of a key that an object repeats, the last value counts.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn("_json", parse(F.col(text))).withColumn("_kind", kind(F.col("_json")))
 
 
 def kind(v: Column) -> Column:
@@ -127,21 +146,31 @@ def boolean_of(key: str, prefix: str = "") -> Column:
     return F.when(is_boolean(key, prefix), F.try_variant_get(_v(key, prefix), "$", "boolean"))
 
 
-def number_text(raw: Column, key: str) -> Column:
-    """The original JSON text of a number stored under ``key`` in ``raw``.
+_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+
+# A key followed by a number, and all that comes before it since the last match.
+# Whole string literals are skipped, so text inside them never looks like a key.
+_NUMBER_FIELD = rf'\G([^"]*+(?:{_LITERAL}(?!\s*:\s*{_NUMBER})[^"]*+)*+{_LITERAL}\s*:\s*)({_NUMBER})'
+
+
+def number_text(raw: Column, *path: str) -> Column:
+    """The original JSON text of the number at ``path`` in the JSON text ``raw``.
 
     A variant normalises numbers (``3035565.0`` becomes ``3035565``), so the
-    text is taken from the raw record.  The key must follow ``{`` or ``,`` so a
-    key quoted inside a string value (where quotes are escaped) cannot match.
+    text is parsed once more with every number under a key put in quotes.
     """
-    pattern = r'[{,]\s*"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    return F.regexp_extract(raw, pattern, 1)
+    quoted = F.try_parse_json(F.regexp_replace(raw, _NUMBER_FIELD, '$1"$2"'))
+    return F.try_variant_get(quoted, "$" + "".join(f"['{key}']" for key in path), "string")
+
 
+def text_of(key: str, raw: Column, prefix: str = "", parents: tuple[str, ...] = ()) -> Column:
+    """A string value as is, or a number's JSON text; null for other types.
 
-def text_of(key: str, raw: Column, prefix: str = "") -> Column:
-    """A string value as is, or a number's JSON text; null for other types."""
+    ``parents`` are the keys that lead from the top of ``raw`` to ``key``.
+    """
     return F.when(is_string(key, prefix), F.try_variant_get(_v(key, prefix), "$", "string")).when(
-        is_number(key, prefix), number_text(raw, key)
+        is_number(key, prefix), number_text(raw, *parents, key)
     )
 
 
@@ -176,6 +205,10 @@ def integer_of(key: str, prefix: str = "") -> Column:
     )
 
 
-def json_of(key: str, prefix: str = "") -> Column:
-    """The value rendered as JSON text, or ``null`` when the key is absent."""
-    return F.coalesce(F.to_json(_v(key, prefix)), F.lit("null"))
+def json_of(key: str, raw: Column, prefix: str = "", parents: tuple[str, ...] = ()) -> Column:
+    """The value rendered as JSON text, or ``null`` when the key is absent.
+
+    Numbers other than integers keep their text in ``raw``, whatever their size.
+    """
+    exact = is_number(key, prefix) & ~is_integer(key, prefix)
+    return F.coalesce(F.when(exact, number_text(raw, *parents, key)).otherwise(F.to_json(_v(key, prefix))), F.lit("null"))

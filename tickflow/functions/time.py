@@ -23,6 +23,15 @@ def floor_div(c: Column, d: int) -> Column:
     return ((c - F.pmod(c, F.lit(d))) / F.lit(d)).cast("long")
 
 
+# Epoch milliseconds of the years 1 to 9999, the range of calendar dates.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def calendar_ms(ms: Column) -> Column:
+    """``ms`` when it is a time of the years 1 to 9999, else null (such as nanoseconds read as milliseconds)."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def ms_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp."""
     return F.timestamp_millis(ms)

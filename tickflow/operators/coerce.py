@@ -7,7 +7,8 @@ reason, checked in this order:
 2. ``bad_symbol`` — ``symbol`` is present but not a string (absent gives ``UNKNOWN``);
 3. ``bad_number`` — ``price`` or ``quantity`` is present but not a finite number
    or decimal text (absent gives 0.0), or ``trade_time`` is present but not a
-   JSON integer or integer text (absent gives the ``now`` argument);
+   JSON integer or integer text (absent gives the ``now`` argument) or lies
+   outside the years 1 to 9999 in milliseconds;
 4. ``bad_flag`` — ``is_buyer_maker`` is not true/false, 1/0 or the text
    true/false in any case (absent or null gives 0).
 
@@ -65,12 +66,13 @@ def outcomes(log: DataFrame, now_ms: int | None = None, keep=()) -> DataFrame:
         symbol.alias("symbol"),
         F.when(~J.present("price"), F.lit(0.0)).otherwise(J.double_of("price")).alias("_price"),
         F.when(~J.present("quantity"), F.lit(0.0)).otherwise(J.double_of("quantity")).alias("_quantity"),
-        F.when(~J.present("trade_time"), F.lit(now).cast("long")).otherwise(J.integer_of("trade_time")).alias("trade_time"),
+        F.when(~J.present("trade_time"), F.lit(now).cast("long")).otherwise(J.integer_of("trade_time")).alias("_trade_time"),
         _flag().alias("_flag"),
         J.long_of("trade_id").alias("trade_id"),
     )
     staged = staged.select(
-        "*", J.only_finite(F.col("_price")).alias("price"), J.only_finite(F.col("_quantity")).alias("quantity")
+        "*", J.only_finite(F.col("_price")).alias("price"), J.only_finite(F.col("_quantity")).alias("quantity"),
+        TM.calendar_ms(F.col("_trade_time")).alias("trade_time"),
     )
     reason = (
         F.when(~F.col("_object"), F.lit("malformed_json"))

@@ -45,9 +45,7 @@ def parsed(frames: DataFrame) -> DataFrame:
     ``_v_/_k_data`` (the envelope), ``_dkind`` (the payload's type) and
     ``_v_d_<key>`` / ``_k_d_<key>`` for each payload key.
     """
-    p = spread(frames).withColumn("_json", J.parse(F.col("value")))
-    p = p.withColumn("_kind", J.kind(F.col("_json")))
-    p = J.extract(p, "_json", ["stream", "data"])
+    p = J.extract(J.with_parsed(spread(frames), "value"), "_json", ["stream", "data"])
     p = p.withColumn("_dkind", F.col(J.kind_col("data")))
     p = J.extract(p, J.value_col("data"), PAYLOAD_KEYS, prefix="d_")
     envelope = J.is_object_kind(F.col("_kind")) & J.present("stream") & J.present("data")
@@ -64,9 +62,7 @@ def parsed(frames: DataFrame) -> DataFrame:
 
 def envelopes(frames: DataFrame) -> DataFrame:
     """Frames that are JSON objects with both ``stream`` and ``data``, both parts exposed."""
-    p = spread(frames).withColumn("_json", J.parse(F.col("value")))
-    p = p.withColumn("_kind", J.kind(F.col("_json")))
-    p = J.extract(p, "_json", ["stream", "data"])
+    p = J.extract(J.with_parsed(spread(frames), "value"), "_json", ["stream", "data"])
     keep = J.is_object_kind(F.col("_kind")) & J.present("stream") & J.present("data")
     out = p.select(
         "landed_at",
@@ -79,8 +75,12 @@ def envelopes(frames: DataFrame) -> DataFrame:
 
 def rejects(frames: DataFrame) -> DataFrame:
     """Frames the ingest job refuses, each with its single reason."""
-    p = parsed(frames).select("landed_at", "value", "reject_reason")
-    return keep_where(p, F.col("reject_reason").isNotNull())
+    return rejects_from_parsed(parsed(frames))
+
+
+def rejects_from_parsed(parsed_frames: DataFrame) -> DataFrame:
+    """Refused frames from frames already passed through :func:`parsed`."""
+    return keep_where(parsed_frames.select("landed_at", "value", "reject_reason"), F.col("reject_reason").isNotNull())
 
 
 def reject_counts(frames: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _field(raw: Column, name: str) -> Column:
     if name in _STRING_FIELDS:
         return J.string_of(key, "d_")
     if name in _TEXT_FIELDS:
-        return J.text_of(key, raw, "d_")
+        return J.text_of(key, raw, "d_", ("data",))
     if name in _BOOLEAN_FIELDS:
         return J.boolean_of(key, "d_")
     return J.long_of(key, "d_")
@@ -124,7 +124,7 @@ def record_json() -> Column:
     parts = []
     for i, (name, key) in enumerate(FRAME_KEYS.items()):
         parts.append(F.lit(("{" if i == 0 else ",") + '"' + name + '":'))
-        parts.append(J.json_of(key, "d_"))
+        parts.append(J.json_of(key, F.col("value"), "d_", ("data",)))
     parts.append(F.lit("}"))
     return F.concat(*parts)
 

@@ -26,14 +26,14 @@ def late_rows(features: DataFrame, delay_seconds: float = 1.0) -> DataFrame:
     rows are written once to the checkpoint folder, so the per-partition
     maxima and the rows come from the same partitioning.
     """
-    from tickflow.session import cut_lineage
+    from tickflow.session import saved
 
     spark = features.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) for c in APPEND_ORDER]
     ranged = features.select("topic", "partition", "offset", "symbol", "event_time", "log_timestamp")
     ranged = ranged.repartitionByRange(width, *order).withColumn("_pid", F.spark_partition_id())
-    ranged = cut_lineage(spark, ranged, "lateness", "ranged")
+    ranged = saved(ranged)
 
     before = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inner = ranged.withColumn("_inner", F.max("event_time").over(before))

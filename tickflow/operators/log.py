@@ -17,11 +17,6 @@ from tickflow.functions import time as TM
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
-# Most subscriptions one consumer group may hold when its topic list is
-# turned into a scan filter.
-MAX_SUBSCRIBED_TOPICS = 100_000
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per ``(topic, partition, offset)``.
 
@@ -59,9 +54,7 @@ def with_json(log: DataFrame, keys=RECORD_FIELDS) -> DataFrame:
     """Add ``_text`` (the value as UTF-8 text, or null), ``_json`` (its parse),
     ``_kind`` (the parse's JSON type) and each key's value and type."""
     t = spread(log).withColumn("_text", J.utf8_text(F.col("value")))
-    p = t.withColumn("_json", J.parse(F.col("_text")))
-    p = p.withColumn("_kind", J.kind(F.col("_json")))
-    return J.extract(p, "_json", keys)
+    return J.extract(J.with_parsed(t, "_text"), "_json", keys)
 
 
 def typed_field(name: str, raw: Column) -> Column:
@@ -95,7 +88,8 @@ def features(log: DataFrame, dedupe: bool = True, with_log_time: bool = False) -
 
     A record is kept when its value is a JSON object whose ``symbol`` is a
     string, whose ``price`` is a finite number (a JSON number or decimal text)
-    and whose ``trade_time`` is a JSON integer.  ``event_time`` is the trade
+    and whose ``trade_time`` is a JSON integer of the years 1 to 9999 in
+    milliseconds.  ``event_time`` is the trade
     time cut to the whole second; ``row_date`` is its UTC date.
 
     ``dedupe=False`` leaves landed copies in, for callers that remove them on
@@ -116,7 +110,7 @@ def features(log: DataFrame, dedupe: bool = True, with_log_time: bool = False) -
         *[F.col(c).alias("log_timestamp") for c in extra],
     )
     typed = typed.select(
-        *RECORD_KEY, "symbol", "trade_id", "trade_time",
+        *RECORD_KEY, "symbol", "trade_id", TM.calendar_ms(F.col("trade_time")).alias("trade_time"),
         J.only_finite(F.col("_price")).alias("price"),
         J.only_finite(F.col("_quantity")).alias("quantity"),
         "is_buyer_maker", *(["log_timestamp"] if extra else []),
@@ -128,29 +122,13 @@ def features(log: DataFrame, dedupe: bool = True, with_log_time: bool = False) -
     return distinct_records(out) if dedupe else out
 
 
-def subscribed_topic_list(subscriptions: DataFrame, group_id: str) -> list[str]:
-    """The topics one consumer group reads.
-
-    Subscriptions are configuration, bounded by the number of topics rather
-    than by data volume; the list becomes a scan filter (or a Kafka
-    ``subscribe`` option), and its size is checked.
-    """
-    rows = (
-        subscriptions.where(F.col("group_id") == group_id)
-        .select("topic").distinct()
-        .limit(MAX_SUBSCRIBED_TOPICS + 1).collect()
-    )
-    if len(rows) > MAX_SUBSCRIBED_TOPICS:
-        raise ValueError(f"group {group_id!r} subscribes to more than {MAX_SUBSCRIBED_TOPICS} topics")
-    return sorted(r.topic for r in rows)
-
-
 def for_group(log: DataFrame, subscriptions: DataFrame, group_id: str) -> DataFrame:
     """Only the log records of the topics ``group_id`` subscribes to.
 
-    The topic list is pushed into the scan as an ``In`` filter.
+    The planner broadcasts the topics when their measured size is small.
     """
-    return log.where(F.col("topic").isin(subscribed_topic_list(subscriptions, group_id)))
+    topics = subscriptions.where(F.col("group_id") == group_id).select("topic").distinct()
+    return log.join(topics, "topic", "left_semi").select(log.columns)
 
 
 def subscribed_records(log: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -160,7 +138,8 @@ def subscribed_records(log: DataFrame, subscriptions: DataFrame) -> DataFrame:
     measured size; the log is never shuffled for the join.
     """
     subs = subscriptions.select("group_id", "topic").distinct()
-    recs = distinct_records(log.select(*RECORD_KEY, "key", "value"))
+    read = log.join(subs.select("topic").distinct(), "topic", "left_semi")
+    recs = distinct_records(read.select(*RECORD_KEY, "key", "value"))
     return recs.join(subs, "topic").select("group_id", *RECORD_KEY, "key", "value")
 
 

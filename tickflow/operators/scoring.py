@@ -109,9 +109,9 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     order = [F.col("symbol")] + scoring_order()
     ranged = f.repartitionByRange(width, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    from tickflow.session import cut_lineage
+    from tickflow.session import saved
 
-    ranged = cut_lineage(spark, ranged, "scoring", "ranged")
+    ranged = saved(ranged)
 
     # Per (symbol, partition): first position and row count; a running total
     # over partitions gives each symbol's rows their global numbers.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import coerce as C
 from tickflow.operators import frames as FR
+from tickflow.operators import insights as I
 from tickflow.operators import lateness as LT
 from tickflow.operators import log as L
 from tickflow.operators import market as M
@@ -289,3 +290,22 @@ def approx_notional_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_volatility_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return M.approx_volatility_quantiles(src.trades(spark, root))
+
+
+# ------------------------------------------------------------------ insights
+
+
+def vwap_per_minute(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    return I.vwap_per_minute(src.trades(spark, root), start, end)
+
+
+def trading_gaps(spark: SparkSession, root: str, threshold_seconds: int = 300) -> DataFrame:
+    return I.trading_gaps(src.trades(spark, root), threshold_seconds)
+
+
+def alert_incidents(spark: SparkSession, root: str, quiet_seconds: int = 60) -> DataFrame:
+    return I.alert_incidents(S.alerts(scored(spark, root)), quiet_seconds)
+
+
+def delivery_delay(spark: SparkSession, root: str, limit_ms: int = 1000) -> DataFrame:
+    return I.delivery_delay(src.trade_log(spark, root), limit_ms)

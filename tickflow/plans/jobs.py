@@ -100,7 +100,7 @@ def log_to_alerts(spark: SparkSession, root: str, out: str | None = None,
 
 
 def log_to_trade_table(spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None,
-                       now_ms: int | None = None, dedupe_delay: str = "1 hour") -> DataFrame:
+                       now_ms: int | None = None) -> DataFrame:
     """Coerce the table writer's subscribed records into the day-partitioned trade table.
 
     Runs as an incremental job over the log files: the first run creates the
@@ -114,9 +114,7 @@ def log_to_trade_table(spark: SparkSession, root: str, table: str | None = None,
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     log = src.stream_files(spark, src.table_path(root, "trade_log"), "trade_log")
     subs = src.subscriptions(spark, root)
-    q = stream_jobs.start_trade_table(log, subs, table, checkpoint, now_ms=now_ms, dedupe_delay=dedupe_delay,
-                                      available_now=True)
-    stream_jobs.write_observed(spark, stream_jobs.run_to_end(q), "ingest", os.path.join(base, "counts"))
+    stream_jobs.run_to_end(stream_jobs.start_trade_table(log, subs, table, checkpoint, now_ms=now_ms, available_now=True))
     return sinks.read_back(spark, table, schemas.TRADE_TABLE)
 
 
@@ -131,7 +129,7 @@ def log_to_line_protocol(spark: SparkSession, root: str, out: str | None = None,
     log = L.for_group(src.trade_log(spark, root), src.subscriptions(spark, root), WRITER_GROUP)
     acc = C.coerced_trades(log, now_ms)
     line = TX.line_protocol(F.col("symbol"), F.col("price"), F.col("quantity"), F.col("is_buyer_maker"),
-                            F.col("trade_time") * F.lit(1_000_000))
+                            F.col("trade_time").cast("decimal(20)") * F.lit(1_000_000))
     checked = acc.select(line.alias("line")).select(
         F.when(F.col("line").isNotNull(), F.col("line"))
         .otherwise(F.raise_error(F.lit("trade could not be rendered as line protocol"))).alias("line")
@@ -175,10 +173,10 @@ def dashboard_refresh(spark: SparkSession, root: str, start=None, end=None,
 
     trades = src.trades(spark, root)
     if last_minutes is not None and start is None and end is None:
-        newest = trades.agg(F.max("timestamp")).first()[0]
+        newest = trades.agg(F.unix_micros(F.max("timestamp"))).first()[0]
         if newest is not None:
-            end = newest
-            start = newest - _dt.timedelta(minutes=last_minutes)
+            end = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest)
+            start = end - _dt.timedelta(minutes=last_minutes)
     steps = src.band_steps(spark, root)
     syms = list(symbols)
     mine = trades.where(F.col("symbol").isin(syms))

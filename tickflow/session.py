@@ -6,24 +6,24 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    Sinks, streaming checkpoints and lineage cuts all live under it, so they
-    survive the loss of any executor.  On a cluster the setting must be
-    present.  Only a local-mode session, where every task runs on this one
-    machine, gets a fresh folder of its own when the setting is absent.
+    Sinks, streaming checkpoints and saved intermediate tables all live under
+    it, so they survive the loss of any executor.  On a cluster the setting
+    must be present.  Only a local-mode session, where every task runs on this
+    one machine, gets a fresh folder of its own when it is absent.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if root:
         return root
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="tickflow-local-")
     spark.conf.set(CHECKPOINT_CONF, root)
     return root
@@ -34,12 +34,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "tickflow", job, uuid.uuid4().hex)
 
 
-def cut_lineage(spark: SparkSession, df, job: str, name: str):
-    """Write ``df`` to the shared folder and read it back, ending its lineage.
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
 
-    Used between the stages of long jobs so a lost executor recomputes from
-    the written table, not from the source.
+    Later steps read it from there, also after executors are lost.  Spark
+    removes the files when the DataFrame is no longer in use, if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    path = os.path.join(run_folder(spark, job), name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    context = df.sparkSession.sparkContext
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()

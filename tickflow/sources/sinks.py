@@ -10,6 +10,7 @@ unfinished batch are never seen.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import schemas
@@ -23,6 +24,10 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
+#: Partition column of tables with a folder per symbol.
+SYMBOL_FOLDER = "by_symbol"
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> None:
     """Overwrite ``path`` with ``df``, optionally one folder per value of ``partition_by``.
 
@@ -45,8 +50,13 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType, columns: lis
 
 
 def write_indicators(df: DataFrame, path: str) -> None:
-    """Archive indicator rows as Parquet, one folder per symbol."""
-    write_partitioned(df.select(*schemas.INDICATORS.fieldNames()), path, "symbol")
+    """Archive indicator rows as Parquet, one folder per symbol.
+
+    The files keep the symbol too: a folder name cannot tell an empty symbol
+    from a missing one.
+    """
+    rows = df.select(*schemas.INDICATORS.fieldNames(), F.col("symbol").alias(SYMBOL_FOLDER))
+    write_partitioned(rows, path, SYMBOL_FOLDER)
 
 
 def write_log_files(df: DataFrame, path: str) -> None:

@@ -29,6 +29,7 @@ from tickflow.operators import frames as FR
 from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
+from tickflow.sources.sinks import SYMBOL_FOLDER
 from tickflow.streaming.scorer import score_stream
 
 SCORER_GROUP = "risk-scorer"
@@ -49,24 +50,6 @@ def run_to_end(query) -> list[dict]:
     return [p for p in query.recentProgress]
 
 
-def observed(progress: list[dict], name: str) -> list[dict]:
-    """The metrics observed as ``name`` in each micro-batch, with the batch id."""
-    out = []
-    for p in progress:
-        metrics = p.get("observedMetrics") or {}
-        if name in metrics:
-            m = metrics[name]
-            out.append({"batch_id": p["batchId"], **(m.asDict() if hasattr(m, "asDict") else dict(m))})
-    return out
-
-
-def write_observed(spark: SparkSession, progress: list[dict], name: str, path: str) -> None:
-    """Keep the per-batch observed counts of a finished run as a small table at ``path``."""
-    rows = [(m["batch_id"], k, int(v)) for m in observed(progress, name) for k, v in m.items() if k != "batch_id"]
-    spark.createDataFrame(rows, "batch_id long, outcome string, records long").coalesce(1) \
-        .write.mode("overwrite").parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -126,19 +109,23 @@ def start_frames_to_log(frames: DataFrame, out: str, checkpoint: str, prefix: st
     """Continuously route landed frames to keyed log records; rejects go to quarantine.
 
     Records land under ``<out>/records`` partitioned by topic, rejects under
-    ``<out>/rejects``; per-batch accepted and rejected counts are observed.
+    ``<out>/rejects``.  Each frame is parsed once.
     """
     write = batch_writer([
-        (lambda d: FR.to_log(d, prefix), os.path.join(out, "records"), ["topic"]),
-        (lambda d: FR.rejects(d), os.path.join(out, "rejects"), []),
+        (lambda d: FR.to_log_from_parsed(d, prefix), os.path.join(out, "records"), ["topic"]),
+        (FR.rejects_from_parsed, os.path.join(out, "rejects"), []),
     ])
-    w = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = FR.parsed(frames).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, CHECKPOINT_INTERVAL).start()
 
 
 # ---------------------------------------------------------------- scoring
 
 
+def _indicator_rows(scored: DataFrame) -> DataFrame:
+    return scored.select(*schemas.INDICATORS.fieldNames(), F.col("symbol").alias(SYMBOL_FOLDER))
+
+
 def scored_columns(scored: DataFrame) -> DataFrame:
     """Add ``event_time`` and ``row_date`` to the state function's output."""
     return scored.withColumn("event_time", F.timestamp_millis("event_time_ms")).withColumn(
@@ -158,7 +145,7 @@ def start_indicators(log: DataFrame, subscriptions: DataFrame, out: str, checkpo
     feats = L.features(L.for_group(log, subscriptions, group), dedupe=False)
     scored = scored_columns(score_stream(feats, delay, **params))
     write = batch_writer([
-        (lambda d: d.select(*schemas.INDICATORS.fieldNames()), os.path.join(out, "indicators"), ["symbol"]),
+        (_indicator_rows, os.path.join(out, "indicators"), [SYMBOL_FOLDER]),
         (lambda d: S.alerts(d).select("symbol", "row_date", "window_start", "alert_type", "risk_level",
                                       "description", "trade_id"), os.path.join(out, "alerts"), []),
     ])
@@ -186,6 +173,22 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, os.path.join(out, "alerts"), ALERTS).select(*ALERTS.fieldNames())
 
 
+ALERT_COUNTS = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("row_date", T.StringType()),
+    T.StructField("risk_level", T.StringType()),
+    T.StructField("alerts", T.LongType()),
+    T.StructField("max_risk_score", T.DoubleType()),
+])
+
+
+def read_alert_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Alerts per symbol, day and level that a running chunked scorer has raised so far."""
+    batches = read_batches(spark, os.path.join(out, "alert_counts"), ALERT_COUNTS)
+    return batches.groupBy("symbol", "row_date", "risk_level").agg(
+        F.sum("alerts").alias("alerts"), F.max("max_risk_score").alias("max_risk_score"))
+
+
 def dropped_as_late(progress: list[dict]) -> int:
     """Rows the stateful operator dropped behind the watermark, over all batches."""
     return sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
@@ -209,106 +212,98 @@ _SLOT_STATE = T.StructType([
 ])
 
 
-def start_late_reporter(log: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str,
-                        delay_seconds: float = 1.0, available_now: bool = False, group: str = SCORER_GROUP):
-    """Report the trades that a scorer reading the same input split drops as late.
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    rows = read_batches(spark, os.path.join(out, "late"), LATE_ROWS)
+    return rows.dropDuplicates(L.RECORD_KEY).select(*LATE_ROWS.fieldNames())
 
-    Spark drops a row in batch ``N`` when its event time is at or below the
-    watermark of batch ``N - 1``: the largest event time of batches before
-    ``N - 1`` minus the delay (the epoch before any data).  This job replays
-    that rule.  The largest event times are kept in two state slots under
-    ``<out>/_state`` (batch id mod 2), so the state stays one row however
-    long the stream runs and a replayed batch reads the same slot again; late
-    rows land under ``<out>/late``.  Both queries must read the same files
-    with the same ``maxFilesPerTrigger``.
-    """
-    feats = L.features(L.for_group(log, subscriptions, group), dedupe=False)
-    spark = log.sparkSession
-    late_path = os.path.join(out, "late")
-    delay_us = int(round(delay_seconds * 1_000_000))
 
-    def slot(batch_id: int) -> str:
-        return os.path.join(out, "_state", f"slot={batch_id % 2}")
+# ---------------------------------------------------------------- trade table
 
-    def report(df: DataFrame, batch_id: int) -> None:
-        prev = None
-        if batch_id > 0 and path_exists(spark, slot(batch_id - 1)):
-            prev = spark.read.schema(_SLOT_STATE).parquet(slot(batch_id - 1)).where(
-                F.col("batch") == batch_id - 1).first()
-        max_prev = prev.max_now if prev else None
-        max_before = prev.max_before if prev else None
-        base = F.unix_micros(F.lit(max_before)) if max_before is not None else F.lit(delay_us)
-        wm = F.timestamp_micros(base - F.lit(delay_us))
-        df.persist()
-        try:
-            late = df.where(F.col("event_time") <= wm).select(
-                "topic", "partition", "offset", "symbol", "event_time", wm.alias("watermark"),
-                (F.unix_millis(wm) + F.lit(int(delay_seconds * 1000)) - F.unix_millis(F.col("event_time"))).alias("lag_ms"),
-            )
-            batch_writer([(lambda d: d, late_path, [])])(late, batch_id)
-            seen = df.agg(F.max("event_time").alias("m")).first().m
-            max_now = max([t for t in (max_prev, seen) if t is not None], default=None)
-            spark.createDataFrame([(batch_id, max_now, max_prev)], _SLOT_STATE).coalesce(1) \
-                .write.mode("overwrite").parquet(slot(batch_id))
-        finally:
-            df.unpersist()
 
-    w = feats.writeStream.foreachBatch(report).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, CHECKPOINT_INTERVAL).start()
+INGEST_COUNTS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("records", T.LongType()),
+])
 
+_SEEN = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("append_date", T.StringType()),
+])
 
-def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, os.path.join(out, "late"), LATE_ROWS)
-    return rows.dropDuplicates(L.RECORD_KEY).select(*LATE_ROWS.fieldNames())
 
+def new_records(rows: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """Rows of records that no earlier batch held, one row each.
 
-# ---------------------------------------------------------------- trade table
+    Landed copies of a record agree in log position and append time, so a batch
+    is compared with the stored positions of its own append dates only, however
+    far these lie back.  Positions of a replayed batch are ignored and replaced.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("append_date", F.coalesce(TM.ts_date_string(F.col("log_timestamp")), F.lit("none")))
+    rows = rows.dropDuplicates(L.RECORD_KEY)
+    dates = [r.append_date for r in rows.select("append_date").distinct().collect()]
+    seen = read_batches(spark, seen_path, _SEEN).where(F.col("append_date").isin(dates) & (F.col("batch_id") < batch_id))
+    return rows.join(seen.select(*L.RECORD_KEY), L.RECORD_KEY, "left_anti")
+
+
+def _count_outcomes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")).agg(
+        F.count("*").alias("records"))
 
 
 def start_trade_table(log: DataFrame, subscriptions: DataFrame | None, table: str, checkpoint: str,
-                      now_ms: int | None = None, dedupe_delay: str = "1 hour", available_now: bool = False,
-                      group: str = WRITER_GROUP):
+                      now_ms: int | None = None, available_now: bool = False, group: str = WRITER_GROUP):
     """Continuously coerce the writer's topics and append accepted rows to the trade table.
 
-    The table is Parquet partitioned by ``trade_date`` and is created by the
-    first batch.  Landed copies of a record (same log position and append
-    time) are removed within ``dedupe_delay`` of append time; late trades are
-    stored like any other.  Accepted and rejected counts per reason are
-    observed on every batch as ``ingest``.
+    The table is Parquet partitioned by ``trade_date`` and then by batch, and is
+    created by the first batch.  Every record is stored once, whatever its trade
+    or append time and however often it was landed.  Accepted and rejected
+    counts of every batch are kept beside the checkpoint; read them with
+    :func:`read_ingest_counts`.
     """
     src = L.for_group(log, subscriptions, group) if subscriptions is not None else log
-    o = C.outcomes(src.withColumnRenamed("timestamp", "log_timestamp"), now_ms, keep=["log_timestamp"])
-    deduped = o.withWatermark("log_timestamp", dedupe_delay).dropDuplicatesWithinWatermark(L.RECORD_KEY)
-    observed = deduped.observe(
-        "ingest",
-        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("accepted"),
-        *[F.count(F.when(F.col("reject_reason") == r, 1)).alias(r) for r in C.REASONS],
-    )
-    rows = C.accepted(observed).select(*schemas.TRADE_TABLE.fieldNames())
-    w = (rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-         .partitionBy("trade_date").outputMode("append"))
+    rows = C.outcomes(src.withColumnRenamed("timestamp", "log_timestamp"), now_ms, keep=["log_timestamp"]).drop("value")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = new_records(df, batch_id, os.path.join(checkpoint, "seen")).persist()
+        try:
+            stored = C.accepted(fresh).select(*schemas.TRADE_TABLE.fieldNames())
+            batch_writer([(lambda d: d, table, ["trade_date"])])(stored, batch_id)
+            batch_writer([(_count_outcomes, os.path.join(checkpoint, "counts"), [])])(fresh, batch_id)
+            seen = fresh.select(*_SEEN.fieldNames())
+            batch_writer([(lambda d: d, os.path.join(checkpoint, "seen"), ["append_date"])])(seen, batch_id)
+        finally:
+            fresh.unpersist()
+
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, CHECKPOINT_INTERVAL).start()
 
 
-INGEST_COUNTS = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("records", T.LongType()),
-])
+def start_ingest_counts(log: DataFrame, checkpoint: str, now_ms: int | None = None, available_now: bool = False):
+    """Running accepted and rejected counts per topic and reason, without storing the trades."""
+    rows = C.outcomes(log.withColumnRenamed("timestamp", "log_timestamp"), now_ms, keep=["log_timestamp"]).select(
+        *L.RECORD_KEY, "log_timestamp", "reject_reason")
 
+    def write(df: DataFrame, batch_id: int) -> None:
+        fresh = new_records(df, batch_id, os.path.join(checkpoint, "seen"))
+        batch_writer([
+            (_count_outcomes, os.path.join(checkpoint, "counts"), []),
+            (lambda d: d.select(*_SEEN.fieldNames()), os.path.join(checkpoint, "seen"), ["append_date"]),
+        ])(fresh, batch_id)
 
-def start_ingest_counts(log: DataFrame, out: str, checkpoint: str, now_ms: int | None = None,
-                        dedupe_delay: str = "1 hour", available_now: bool = False):
-    """Running accepted and rejected counts per topic and reason, as a change log."""
-    o = C.outcomes(log.withColumnRenamed("timestamp", "log_timestamp"), now_ms, keep=["log_timestamp"])
-    deduped = o.withWatermark("log_timestamp", dedupe_delay).dropDuplicatesWithinWatermark(L.RECORD_KEY)
-    counts = deduped.groupBy("topic", F.coalesce("reject_reason", F.lit("accepted")).alias("outcome")).agg(
-        F.count("*").alias("records"))
-    write = batch_writer([(lambda d: d, out, [])])
-    w = counts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, REFRESH).start()
 
 
+def read_ingest_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Records per topic and outcome over all batches of a writer or counter with this checkpoint."""
+    batches = read_batches(spark, os.path.join(checkpoint, "counts"), INGEST_COUNTS)
+    return batches.groupBy("topic", "outcome").agg(F.sum("records").alias("records"))
+
+
 # ---------------------------------------------------------------- live dashboard
 
 MINUTE_METRICS = T.StructType([
@@ -446,7 +441,8 @@ def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str,
             scored = scored.where(~F.col("_hist")).withColumn("row_date", TM.ms_to_date_string(F.col("trade_time")))
             scored = scored.persist()
             batch_writer([
-                (lambda d: d.select(*schemas.INDICATORS.fieldNames()), os.path.join(out, "indicators"), ["symbol"]),
+                (_indicator_rows, os.path.join(out, "indicators"), [SYMBOL_FOLDER]),
+                (lambda d: S.alert_counts(S.alerts(d)), os.path.join(out, "alert_counts"), []),
                 (lambda d: S.alerts(d).select("symbol", "row_date", "window_start", "alert_type", "risk_level",
                                               "description", "trade_id"), os.path.join(out, "alerts"), []),
             ])(scored, batch_id)
