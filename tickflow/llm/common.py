@@ -1,4 +1,4 @@
-"""Shared helpers: table reading, reliable checkpoints and byte-level text arrays.
+"""Shared helpers: table reading and byte-level text arrays.
 
 The array helpers work on one Arrow batch at a time.  They see a batch of
 texts as one run of UTF-8 bytes plus the offset of each text, so words,
@@ -14,8 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.session import checkpoint_root
-
 #: Bytes of text that one numpy pass works on; bounds a task's memory.
 BLOCK_BYTES = 2 << 20
 
@@ -37,19 +35,6 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, name + ".parquet"))
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
-
-    Later steps read it from there, also after executors are lost.  Spark
-    removes the files when the DataFrame is no longer in use, if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
-    """
-    context = df.sparkSession.sparkContext
-    if context._jsc.sc().getCheckpointDir().isEmpty():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
-
-
 def partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions the session asks for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

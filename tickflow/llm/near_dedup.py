@@ -3,11 +3,11 @@
 A document is the set of its word shingles.  Every set gets a few dozen minwise
 tokens, the smallest members under independent hash functions.  A tree starts
 by sending each set down the branches named by two chosen tokens; a node that
-is still crowded chooses two more tokens by its own path and branches again, so
+is still crowded chooses another token by its own path and branches again, so
 similar sets stay together and others part.  Small nodes are compared
-exhaustively on the full sets.  One tree finds a pair of similarity 0.8 with a
-chance of about 0.9; independent trees repeat the search until the chance of
-missing a pair is negligible.
+exhaustively on the full sets.  One tree misses a pair of similarity 0.8 with a
+chance of 0.04, or 0.24 if it has to pass two crowded nodes; independent trees
+repeat the search until the chance of missing a pair is below one in a thousand.
 
 Crowded groups never meet in one task.  Equal sets count once.  A crowded node
 is first compared with its most typical member, in chunks; what that already
@@ -18,13 +18,16 @@ whole node, in chunks, so no link is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import LOWER, SpanHasher, saved, sequence_hashes, text_blocks, word_spans
+from tickflow.llm.common import LOWER, SpanHasher, sequence_hashes, text_blocks, word_spans
 from tickflow.llm.components import components
+from tickflow.session import saved
 
 #: Minwise tokens per set.
 TOKENS = 24
@@ -113,11 +116,10 @@ def path_nodes(rows: DataFrame, trees: range) -> DataFrame:
 
 
 def branched(crowded: DataFrame, rows: DataFrame) -> DataFrame:
-    """Members of crowded nodes, sent down two branches by tokens that the node's path chooses."""
-    one = F.expr(f"pmod(xxhash64(node, 1), {TOKENS})")
-    two = F.expr(f"pmod(pmod(xxhash64(node, 1), {TOKENS}) + 1 + pmod(xxhash64(node, 2), {TOKENS - 1}), {TOKENS})")
-    down = F.array(*[F.xxhash64("node", p, F.get("tokens", p.cast("int"))) for p in (one, two)])
-    return crowded.select("node", "doc_id").join(rows, "doc_id").select(F.explode(down).alias("node"), "doc_id", "part")
+    """Members of crowded nodes, sent down the branch of a token that the node's path chooses."""
+    chosen = F.expr(f"cast(pmod(xxhash64(node, 1), {TOKENS}) as int)")
+    return (crowded.select("node", "doc_id").join(rows, "doc_id")
+            .select(F.xxhash64("node", F.get("tokens", chosen)).alias("node"), "doc_id", "part"))
 
 
 def unsettled(rows: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def most_typical(crowded: DataFrame, rows: DataFrame) -> DataFrame:
             .select("node", "size", (-F.col("best")["col2"]).alias("doc_id")))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 5, depth: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 5, depth: int = 3) -> DataFrame:
     """Set size and group of every document.
 
     Documents are linked where the Jaccard similarity of their ``width``-word
@@ -189,23 +191,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     crowded = unsettled(path_nodes(rows, range(1))).where(F.col("size") > NODE)
     if not crowded.isEmpty():
         settle(compared(in_chunks(crowded, most_typical(crowded, rows)), sets, percent))
-    for chosen in (range(1), range(1, trees)):
-        nodes, tasks = path_nodes(rows, chosen), []
-        for level in range(depth):
-            nodes = unsettled(nodes)
-            tasks.append(nodes.where(F.col("size") <= NODE).select(F.col("node").alias("task"), "doc_id"))
-            crowded = nodes.where(F.col("size") > NODE)
-            if crowded.isEmpty():
-                break
-            if level < depth - 1:
-                nodes = branched(crowded, rows)
-        else:
-            main = crowded.groupBy("node").agg(F.mode("part").alias("main"))
-            tasks.append(in_chunks(crowded, crowded.join(main, "node").where("part != main").select("node", "size", "doc_id")))
-        small = tasks[0]
-        for more in tasks[1:]:
-            small = small.union(more)
-        settle(compared(small, sets, percent))
+    nodes, tasks = path_nodes(rows, range(trees)), []
+    for level in range(depth):
+        nodes = unsettled(nodes)
+        tasks.append(nodes.where(F.col("size") <= NODE).select(F.col("node").alias("task"), "doc_id"))
+        crowded = nodes.where(F.col("size") > NODE)
+        if crowded.isEmpty():
+            break
+        if level < depth - 1:
+            nodes = branched(crowded, rows)
+    else:
+        main = crowded.groupBy("node").agg(F.mode("part").alias("main"))
+        tasks.append(in_chunks(crowded, crowded.join(main, "node").where("part != main").select("node", "size", "doc_id")))
+    settle(compared(reduce(DataFrame.union, tasks), sets, percent))
 
     groups = (classes.select("identity", F.col("first.doc_id").alias("doc_id"))
               .join(joined.toDF("doc_id", "root"), "doc_id", "left")

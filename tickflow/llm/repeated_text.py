@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import SpanHasher, partitions, saved, text_blocks
+from tickflow.llm.common import SpanHasher, partitions, text_blocks
 from tickflow.llm.runs import encode_run, merge_runs
+from tickflow.session import saved
 
 #: Suffixes in one sorted run at most.
 RUN = 200_000
