@@ -2,9 +2,10 @@
 
 ``register_views`` makes the tables and every derived stage queryable with
 ``spark.sql``: the raw tables under their own names, then ``trades_features``,
-``ml_expert_inference`` (scores), ``ml_risk_analysis`` (levels) and
-``ml_final_alerts`` (alerts).  With the default plain window the views are
-lazy; a ``chunk_rows`` value runs the chunked scorer's numbering job first.
+``ml_expert_state`` (rolling statistics), ``ml_expert_inference`` (scores),
+``ml_risk_analysis`` (levels) and ``ml_final_alerts`` (alerts).  Registering runs
+the scorer's numbering job once; ``chunk_rows=None`` keeps all views lazy, at
+the price of one task per symbol.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from tickflow.sources import tables as src
 TABLES = ("trade_log", "trades", "exchange_frames", "topics", "subscriptions", "band_steps")
 
 
-def register_views(spark: SparkSession, root: str, chunk_rows: int | None = None) -> list[str]:
+def register_views(spark: SparkSession, root: str, chunk_rows: int | None = S.DEFAULT_CHUNK_ROWS) -> list[str]:
     """Register the tables under ``root`` and the scoring stages as temporary views; return their names."""
     for name in TABLES:
         src.read_table(spark, root, name).createOrReplaceTempView(name)
     features = L.features(src.trade_log(spark, root))
     features.createOrReplaceTempView("trades_features")
     scored = S.score(features, chunk_rows=chunk_rows, dedupe=False)
+    scored.drop("z_score", "risk_score", "dynamic_threshold", "mean_abs_z").createOrReplaceTempView("ml_expert_state")
     scored.createOrReplaceTempView("ml_expert_inference")
     S.classify(scored).createOrReplaceTempView("ml_risk_analysis")
     S.alerts(scored).createOrReplaceTempView("ml_final_alerts")
-    return [*TABLES, "trades_features", "ml_expert_inference", "ml_risk_analysis", "ml_final_alerts"]
+    return [*TABLES, "trades_features", "ml_expert_state", "ml_expert_inference", "ml_risk_analysis", "ml_final_alerts"]
