@@ -9,6 +9,7 @@ All of it is Spark SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,23 +91,34 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*)\\\|", r"<$1|")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` or a lambda in it reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def formatted(records: DataFrame) -> DataFrame:
     """``records`` with the marked-up text of their ``turns`` and the spans that training should learn from.
 
     ``loss_spans`` holds start and length, in code points of ``formatted``, of
     every assistant text.
     """
-    head = F.transform("turns", lambda t: F.concat(F.lit(START), F.replace(escaped(t["role"]), F.lit("\n"), F.lit(BREAK)), F.lit("\n")))
-    body = F.transform("turns", lambda t: escaped(t["text"]))
     close = END + "\n"
-    parts = (records.withColumn("heads", head).withColumn("bodies", body)
-             .withColumn("sizes", F.expr(f"zip_with(heads, bodies, (h, b) -> char_length(h) + char_length(b) + {len(close)})")))
-    starts = F.expr("transform(turns, (t, i) -> aggregate(slice(sizes, 1, i), 0, (a, n) -> a + n) + char_length(heads[i]))")
-    spans = F.expr("filter(transform(turns, (t, i) -> named_struct('role', t.role, 'start', starts[i], 'length', char_length(bodies[i]))), s -> s.role = 'assistant')")
-    return (parts.withColumn("starts", starts)
-            .withColumn("formatted", F.array_join(F.zip_with("heads", "bodies", lambda h, b: F.concat(h, b, F.lit(close))), ""))
-            .withColumn("loss_spans", F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))))
-            .drop("heads", "bodies", "sizes", "starts"))
+    parts = F.transform("turns", lambda t: F.struct(
+        t["role"].alias("role"), escaped(t["text"]).alias("body"),
+        F.concat(F.lit(START), F.replace(escaped(t["role"]), F.lit("\n"), F.lit(BREAK)), F.lit("\n")).alias("head")))
+
+    def marked(parts: Column) -> Column:
+        none = F.expr("named_struct('at', 0, 'starts', cast(array() as array<int>))")
+        starts = F.aggregate(parts, none, lambda sum, p: F.struct(
+            (sum["at"] + F.char_length(p["head"]) + F.char_length(p["body"]) + len(close)).alias("at"),
+            F.array_append(sum["starts"], sum["at"] + F.char_length(p["head"])).alias("starts")), lambda sum: sum["starts"])
+        spans = F.zip_with(parts, starts, lambda p, start: F.struct(start.alias("start"), F.char_length(p["body"]).alias("length"), p["role"].alias("role")))
+        return F.struct(
+            F.array_join(F.transform(parts, lambda p: F.concat(p["head"], p["body"], F.lit(close))), "").alias("formatted"),
+            F.transform(F.filter(spans, lambda s: s["role"] == "assistant"), lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"))).alias("loss_spans"))
+
+    return (records.withColumn("marked", once(parts, marked))
+            .withColumns({"formatted": F.col("marked.formatted"), "loss_spans": F.col("marked.loss_spans")}).drop("marked"))
 
 
 def read_back(text: Column) -> Column:
@@ -119,7 +131,8 @@ def read_back(text: Column) -> Column:
 
 def learned_text(text: Column, spans: Column) -> Column:
     """What the loss spans of a formatted text cover, unescaped and joined."""
-    return F.array_join(F.transform(spans, lambda s: unescaped(F.substr(text, s["start"] + 1, s["length"]))), "")
+    return once(F.struct(text.alias("text"), spans.alias("spans")), lambda x: F.array_join(
+        F.transform(x["spans"], lambda s: unescaped(F.substr(x["text"], s["start"] + 1, s["length"]))), ""))
 
 
 def turn_records(rows: DataFrame) -> DataFrame:
