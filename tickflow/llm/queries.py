@@ -17,7 +17,6 @@ from tickflow.llm.nearest import nearest
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.repeated_text import without_repeats
 from tickflow.llm.tokens import tokenize_documents
-from tickflow.llm.web_archive import archive_pages
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -77,16 +76,6 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest(read(spark, root, "embeddings"))
 
 
-def page_captures(spark: SparkSession, root: str) -> DataFrame:
-    """All pages written to web archives and read back through the merged index.
-
-    The table has no capture time; page ids follow the crawl, a page a second.
-    """
-    pages = read(spark, root, "pages").withColumn("captured_at", F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id")))
-    return archive_pages(pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
-                                       "url_key", "captured_at", "part", "place", "archive", "offset")
-
-
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of every document."""
     return scan_licenses(read(spark, root, "documents"))
