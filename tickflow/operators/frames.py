@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from tickflow.functions import json as J
 from tickflow.functions.rows import keep_where
-from tickflow.operators.log import spread
 from tickflow.schemas import FRAME_KEYS
 
 TOPIC_PREFIX = "crypto_trades_"
@@ -45,7 +44,7 @@ def parsed(frames: DataFrame) -> DataFrame:
     ``_v_/_k_data`` (the envelope), ``_dkind`` (the payload's type) and
     ``_v_d_<key>`` / ``_k_d_<key>`` for each payload key.
     """
-    p = J.extract(J.with_parsed(spread(frames), "value"), "_json", ["stream", "data"])
+    p = J.extract(J.with_parsed(frames, "value"), "_json", ["stream", "data"])
     p = p.withColumn("_dkind", F.col(J.kind_col("data")))
     p = J.extract(p, J.value_col("data"), PAYLOAD_KEYS, prefix="d_")
     envelope = J.is_object_kind(F.col("_kind")) & J.present("stream") & J.present("data")
@@ -62,7 +61,7 @@ def parsed(frames: DataFrame) -> DataFrame:
 
 def envelopes(frames: DataFrame) -> DataFrame:
     """Frames that are JSON objects with both ``stream`` and ``data``, both parts exposed."""
-    p = J.extract(J.with_parsed(spread(frames), "value"), "_json", ["stream", "data"])
+    p = J.extract(J.with_parsed(frames, "value"), "_json", ["stream", "data"])
     keep = J.is_object_kind(F.col("_kind")) & J.present("stream") & J.present("data")
     out = p.select(
         "landed_at",

@@ -120,6 +120,24 @@ def minute_market_metrics(trades: DataFrame, start=None, end=None, seconds: int
     )
 
 
+def panel_minutes(trades: DataFrame, start=None, end=None, min_notional: float = 50_000.0) -> DataFrame:
+    """The minute metrics, with what the price, quantity and whale panels need of each minute."""
+    rows = in_range(trades, start, end)
+    q, big = F.col("quantity"), notional()
+    return rows.groupBy("symbol", TM.bucket_start(_ts(), 60).alias("time")).agg(
+        F.count("*").alias("trades"),
+        F.stddev_samp("price").alias("volatility"),
+        F.sum(q).alias("volume"),
+        F.sum(F.when(F.col("is_buyer_maker") == 1, q)).alias("buy_volume"),
+        (-F.sum(F.when(F.col("is_buyer_maker") == 0, q))).alias("sell_volume"),
+        F.max(F.struct(_ts().alias("time"), "trade_id", "price", "quantity")).alias("newest"),
+        F.min("price").alias("price_min"),
+        F.max("price").alias("price_max"),
+        F.max(q).alias("quantity_max"),
+        F.count(F.when(J.finite(big) & (big > F.lit(float(min_notional))), 1)).alias("whales"),
+    )
+
+
 def volatility_per_minute(trades: DataFrame, start=None, end=None) -> DataFrame:
     """Per symbol and minute: trade count and sample deviation of price."""
     rows = in_range(trades, start, end)

@@ -9,6 +9,7 @@ read back from storage.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from pyspark.sql import types as T
 
 from tickflow import schemas
 from tickflow.functions import text as TX
+from tickflow.functions import time as TM
 from tickflow.operators import coerce as C
 from tickflow.operators import frames as FR
 from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
 from tickflow.plans.batch import SCORE_INPUT, SCORER_GROUP, WRITER_GROUP
-from tickflow.session import run_folder
+from tickflow.session import run_folder, saved
 from tickflow.sources import sinks
 from tickflow.sources import tables as src
 
@@ -178,31 +180,33 @@ def dashboard_refresh(spark: SparkSession, root: str, start=None, end=None,
             end = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=newest)
             start = end - _dt.timedelta(minutes=last_minutes)
     steps = src.band_steps(spark, root)
+    # One scan of the range feeds all panels; the second finds the newest prices of the whole table.
+    minutes = saved(M.panel_minutes(trades, start, end))
     syms = list(symbols)
-    mine = trades.where(F.col("symbol").isin(syms))
-    series = M.in_range(mine, start, end).select("symbol", F.col("timestamp").alias("time"), "trade_id",
-                                                  "price", "quantity")
-    ordered = series.withColumn("_order", F.struct("time", "trade_id"))
-    metrics = M.minute_market_metrics(mine, start, end)
+    mine = minutes.where(F.col("symbol").isin(syms))
+    series = mine.groupBy("symbol").agg(
+        F.max("newest").alias("n"), F.min("price_min").alias("low"), F.max("price_max").alias("high"),
+        F.max("quantity_max").alias("most")).selectExpr(
+        "symbol", "stack(5, 'price', 'last', n.price, 'price', 'min', low, 'price', 'max', high, "
+                  "'quantity', 'last', n.quantity, 'quantity', 'max', most) AS (panel, reduction, value)")
+
+    def volume(seconds: int) -> DataFrame:
+        return mine.groupBy("symbol", TM.bucket_start(F.col("time"), seconds).alias("time")).agg(F.sum("volume").alias("volume"))
+
     parts = [
-        _reduce(ordered, "price", "price", ["last", "min", "max"], "_order"),
-        _reduce(ordered, "quantity", "quantity", ["last", "max"], "_order"),
-        _reduce(metrics, "volatility", "volatility", ["mean", "max", "last"]),
-        _reduce(metrics, "buy_volume", "buy_volume", ["sum", "last"]),
-        _reduce(metrics, "sell_volume", "sell_volume", ["sum", "last"]),
-        _reduce(M.volume(mine, 300, start, end), "volume_5m", "volume", ["mean", "max", "last"]),
-        _reduce(M.volume(mine, 3600, start, end), "volume_1h", "volume", ["mean", "max", "last"]),
-        M.latest_price(mine).selectExpr("'last_price' AS panel", "symbol", "'last' AS reduction",
-                                        "CAST(price AS DOUBLE) AS value"),
+        series.select("panel", "symbol", "reduction", "value"),
+        _reduce(mine, "volatility", "volatility", ["mean", "max", "last"]),
+        _reduce(mine, "buy_volume", "buy_volume", ["sum", "last"]),
+        _reduce(mine, "sell_volume", "sell_volume", ["sum", "last"]),
+        _reduce(volume(300), "volume_5m", "volume", ["mean", "max", "last"]),
+        _reduce(volume(3600), "volume_1h", "volume", ["mean", "max", "last"]),
+        M.latest_price(trades.where(F.col("symbol").isin(syms))).selectExpr(
+            "'last_price' AS panel", "symbol", "'last' AS reduction", "CAST(price AS DOUBLE) AS value"),
+        minutes.agg(F.sum("trades").cast("double").alias("trades"), F.coalesce(F.sum("whales"), F.lit(0)).cast("double").alias("whales"))
+        .selectExpr("stack(2, 'trades', 'sum', trades, 'whales', 'count', whales) AS (panel, reduction, value)")
+        .selectExpr("panel", "CAST(NULL AS STRING) AS symbol", "reduction", "value"),
     ]
-    per_symbol = parts[0]
-    for p in parts[1:]:
-        per_symbol = per_symbol.unionByName(p)
-    totals = M.trades_per_minute(trades, start, end).agg(F.sum("trades_count").cast("double").alias("value")) \
-        .selectExpr("'trades' AS panel", "CAST(NULL AS STRING) AS symbol", "'sum' AS reduction", "value")
-    whales = M.whale_trades(trades, start, end, ordered=False).agg(F.count(F.lit(1)).cast("double").alias("value")) \
-        .selectExpr("'whales' AS panel", "CAST(NULL AS STRING) AS symbol", "'count' AS reduction", "value")
-    out = per_symbol.unionByName(totals).unionByName(whales)
+    out = reduce(DataFrame.unionByName, parts)
     vol_steps = M.band_lookup(steps, "volatility").withColumn("_panel", F.lit("volatility"))
     price_steps = M.band_lookup(steps, "last_price").withColumn("_panel", F.lit("last_price"))
     lookup = vol_steps.unionByName(price_steps)
