@@ -100,22 +100,25 @@ def learn(values: np.ndarray, bad: np.ndarray, names: list[str], least_precision
     """Ordered rules that pick out the ``bad`` rows of ``values``.
 
     Every third row is kept for pruning.  A rule joins the list if it is right
-    for ``least_precision`` of the pruning rows it covers, and learning ends at
-    the first rule that is not.
+    for ``least_precision`` of the pruning rows it covers; the bad rows of one
+    that is not are left to later rules no more.
     """
     held = np.arange(len(values)) % 3 == 2
     left = np.ones(len(values), bool)
     rules: list[Rule] = []
-    while len(rules) < most_rules and (left & bad & ~held).sum() >= least_covered:
-        grow, check = left & ~held, left & held
-        rule = _grow(values[grow], bad[grow], names, cuts, longest)
-        if not rule:
+    for _ in range(most_rules):
+        if (left & bad & ~held).sum() < least_covered:
             break
-        rule, precision, covered = _prune(rule, values[check], bad[check], names)
-        if precision < least_precision or covered < least_covered:
+        grow, check = left & ~held, left & held
+        grown = _grow(values[grow], bad[grow], names, cuts, longest)
+        if not grown:
             break
-        rules.append(rule)
-        left &= ~_covered(rule, values, names)
+        rule, precision, covered = _prune(grown, values[check], bad[check], names)
+        if precision >= least_precision and covered >= least_covered:
+            rules.append(rule)
+            left &= ~_covered(rule, values, names)
+        else:
+            left &= ~(_covered(grown, values, names) & bad & ~held)
     return rules
 
 
