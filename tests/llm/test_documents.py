@@ -150,12 +150,12 @@ def test_mix_meets_its_targets_in_expectation(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
     goals = {"source": spark.createDataFrame([("big", 0.5), ("small", 0.5)], "source string, goal double"),
              "lang": spark.createDataFrame([("en", 0.5), ("fr", 0.5)], "lang string, goal double")}
-    out = mixed(docs, {"source": F.col("source"), "lang": F.col("lang")}, F.col("tokens"), goals)
+    out = mixed(docs, {"source": F.col("source"), "lang": F.col("lang")}, F.col("tokens"), goals, rate=0.1)
     assert out.count() == 3000
     for column in ("source", "lang"):
         sums = [r.s for r in out.groupBy(column).agg(F.sum(F.col("tokens") * F.col("mix_probability")).alias("s")).collect()]
-        assert abs(sums[0] - sums[1]) < 1e-3 * sum(sums)
-    assert out.agg(F.max("mix_probability")).first()[0] == pytest.approx(1)
+        assert abs(sums[0] - sums[1]) < 0.01 * sum(sums)
+        assert sum(sums) == pytest.approx(0.1 * out.agg(F.sum("tokens")).first()[0], rel=0.01)
     assert abs(out.where("mixed_in").count() - out.agg(F.sum("mix_probability")).first()[0]) < 100
 
 

@@ -2,8 +2,9 @@
 
 Token weights are summed per cell, one for each combination of the given
 columns.  Raking scales the cells to the target shares of one column after the
-other until all fit.  The factor that a cell ends up with, divided by the
-largest one, is the chance with which its documents are sampled.
+other, never above the tokens a cell has, until nothing changes any more.  The
+share of its tokens that a cell keeps is the chance with which each of its
+documents is sampled.
 """
 
 from __future__ import annotations
@@ -23,47 +24,46 @@ def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
     return sums.crossJoin(F.broadcast(sums.agg(F.sum("goal").alias("all")))).select(column, (F.col("goal") / F.col("all")).alias("goal"))
 
 
-def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, most_sweeps: int = 40) -> DataFrame:
-    """``cells`` with a ``weight`` whose sums meet the target share of every value of every column.
+def raked(cells: DataFrame, targets: dict[str, DataFrame], rate: float, tolerance: float = 1e-3, most_sweeps: int = 40) -> DataFrame:
+    """``cells`` with ``chance``, the share of each cell's tokens that meets the targets.
 
-    Each target table holds a column's values and their ``goal`` shares.
-    Values without a goal get weight 0.  Stops when no share is off by more
-    than ``tolerance``; where targets contradict each other, after ``most_sweeps``.
+    Each target table holds a column's values and their ``goal`` shares of the
+    sample, which has ``rate`` of all tokens.  Values without a goal get
+    nothing; where a value has fewer tokens than its goal asks for, all are
+    taken and the sample stays smaller.  Stops when no chance moves by more than
+    ``tolerance`` in a sweep.
     """
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = cells.agg(F.sum("tokens").alias("n")).first().n or 0
+    cells = cells.withColumn("chance", F.lit(float(rate)))
     for _ in range(most_sweeps):
-        errors = []
+        cells = cells.withColumn("before", F.col("chance"))
         for column, goals in targets.items():
-            sums = cells.groupBy(column).agg(F.sum("weight").alias("sum"))
-            cells = (cells.join(sums.join(goals, column, "left"), column)
-                     .withColumn(f"off_{column}", F.abs(F.coalesce("goal", F.lit(0.0)) - F.col("sum")))
-                     .withColumn("weight", F.when(F.col("sum") > 0, F.col("weight") * F.coalesce("goal", F.lit(0.0)) / F.col("sum")).otherwise(0.0))
-                     .drop("goal", "sum"))
-            errors.append(F.max(f"off_{column}"))
+            sums = cells.groupBy(column).agg(F.sum(F.col("chance") * F.col("tokens")).alias("sum")).join(goals, column, "left")
+            scale = F.coalesce("goal", F.lit(0.0)) * (rate * total) / F.col("sum")
+            cells = cells.join(sums, column).withColumn(
+                "chance", F.when(F.col("sum") > 0, F.least(F.col("chance") * scale, F.lit(1.0))).otherwise(0.0)).drop("goal", "sum")
         cells = saved(cells)
-        worst = cells.agg(F.greatest(*errors, F.lit(0.0)).alias("off")).first().off
-        cells = cells.drop(*(f"off_{c}" for c in targets))
-        if worst <= tolerance:
+        moved = cells.agg(F.max(F.abs(F.col("chance") - F.col("before"))).alias("moved")).first().moved
+        cells = cells.drop("before")
+        if (moved or 0) <= tolerance:
             break
     return cells
 
 
 def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,
-          power: float = 0.7, seed: int = 0) -> DataFrame:
+          rate: float = 0.7, power: float = 0.7, seed: int = 0) -> DataFrame:
     """``docs`` with ``mix_tokens``, ``mix_probability`` and ``mixed_in``, the sampling decision.
 
     ``columns`` names the expressions to balance; a null value counts as empty
-    text.  Without ``targets`` the shares are the current ones raised to
-    ``power``.  Documents without tokens are never sampled.  A document's
+    text.  The sample has about ``rate`` of all tokens.  Without ``targets`` the
+    shares are the current ones raised to ``power``.  Documents without tokens are never sampled.  A document's
     decision depends only on its id, the seed and its probability.
     """
     keys = {f"mix_{name}": F.coalesce(value.cast("string"), F.lit("")) for name, value in columns.items()}
     docs = docs.withColumns(keys | {"mix_tokens": F.coalesce(tokens.cast("long"), F.lit(0))})
     cells = saved(docs.groupBy(*keys).agg(F.sum("mix_tokens").alias("tokens")))
     goals = {k: targets[k.removeprefix("mix_")].toDF(k, "goal") if targets else saved(tempered_targets(cells, k, power)) for k in keys}
-    factors = raked(cells, goals).withColumn("factor", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0))
-    largest = factors.agg(F.max("factor").alias("largest"))
-    chances = factors.crossJoin(F.broadcast(largest)).select(*keys, F.coalesce(F.col("factor") / F.col("largest"), F.lit(0.0)).alias("mix_probability"))
+    chances = raked(cells, goals, rate).select(*keys, F.col("chance").alias("mix_probability"))
     same = reduce(lambda a, b: a & b, [docs[k] == chances[k] for k in keys])
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
     return (docs.join(chances, same).select(docs["*"], "mix_probability")
