@@ -24,10 +24,11 @@ def test_time_range_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<symbol:string,price:double,timestamp:timestamp,trade_id:bigint>" in scan
 
 
-def test_subscription_filter_reaches_the_scan(spark, sf001):
+def test_subscriptions_filter_the_log_without_shuffling_it(spark, sf001):
     plan = _plan(L.for_group(src.trade_log(spark, sf001), src.subscriptions(spark, sf001), "risk-scorer"))
-    scan = [line for line in plan.split("\n") if "PushedFilters" in line][0]
-    assert "In(topic" in scan
+    join = [i for i, line in enumerate(plan.split("\n")) if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    log = [i for i, line in enumerate(plan.split("\n")) if "FileScan" in line and "value#" in line]
+    assert join and log and not any("Exchange" in line for line in plan.split("\n")[join[0]:log[0]])
 
 
 def test_topic_head_limits_before_the_shuffle(spark, sf001):
