@@ -24,7 +24,7 @@ def tempered_targets(cells: DataFrame, column: str, power: float) -> DataFrame:
     return sums.crossJoin(F.broadcast(sums.agg(F.sum("goal").alias("all")))).select(column, (F.col("goal") / F.col("all")).alias("goal"))
 
 
-def raked(cells: DataFrame, targets: dict[str, DataFrame], rate: float, tolerance: float = 1e-3, most_sweeps: int = 40) -> DataFrame:
+def raked(cells: DataFrame, targets: dict[str, DataFrame], rate: float, tolerance: float = 0.01, most_sweeps: int = 40) -> DataFrame:
     """``cells`` with ``chance``, the share of each cell's tokens that meets the targets.
 
     Each target table holds a column's values and their ``goal`` shares of the
@@ -34,20 +34,22 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], rate: float, toleranc
     ``tolerance`` in a sweep.
     """
     total = cells.agg(F.sum("tokens").alias("n")).first().n or 0
-    cells = cells.withColumn("chance", F.lit(float(rate)))
+    for column, goals in targets.items():
+        cells = cells.join(goals.withColumnRenamed("goal", f"goal_{column}"), column, "left")
+    cells = saved(cells.withColumn("chance", F.lit(float(rate))))
     for _ in range(most_sweeps):
         cells = cells.withColumn("before", F.col("chance"))
-        for column, goals in targets.items():
-            sums = cells.groupBy(column).agg(F.sum(F.col("chance") * F.col("tokens")).alias("sum")).join(goals, column, "left")
-            scale = F.coalesce("goal", F.lit(0.0)) * (rate * total) / F.col("sum")
+        for column in targets:
+            sums = cells.groupBy(column).agg(F.sum(F.col("chance") * F.col("tokens")).alias("sum"))
+            scale = F.coalesce(f"goal_{column}", F.lit(0.0)) * (rate * total) / F.col("sum")
             cells = cells.join(sums, column).withColumn(
-                "chance", F.when(F.col("sum") > 0, F.least(F.col("chance") * scale, F.lit(1.0))).otherwise(0.0)).drop("goal", "sum")
+                "chance", F.when(F.col("sum") > 0, F.least(F.col("chance") * scale, F.lit(1.0))).otherwise(0.0)).drop("sum")
         cells = saved(cells)
         moved = cells.agg(F.max(F.abs(F.col("chance") - F.col("before"))).alias("moved")).first().moved
         cells = cells.drop("before")
         if (moved or 0) <= tolerance:
             break
-    return cells
+    return cells.drop(*(f"goal_{c}" for c in targets))
 
 
 def mixed(docs: DataFrame, columns: dict[str, Column], tokens: Column, targets: dict[str, DataFrame] | None = None,

@@ -21,7 +21,7 @@ from tickflow.llm.quality_stats import document_counts
 from tickflow.session import saved
 
 #: Statistics that rules may test, from the counts of a document.
-FEATURES: dict[str, Column | str] = {
+FEATURES: dict[str, str] = {
     "words": "cast(n_words as double)",
     "chars_per_word": "word_chars / greatest(n_words, 1)",
     "symbols_per_word": "n_symbols / greatest(n_words, 1)",
