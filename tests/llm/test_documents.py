@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.llm import near_dedup
 from tickflow.llm.components import components
 from tickflow.llm.language import identify_languages
-from tickflow.llm.licenses import scan_licenses
+from tickflow.llm.licenses import notices, scan_licenses
 from tickflow.llm.mixing import mixed
 from tickflow.llm.near_dedup import near_duplicates
 from tickflow.llm.quality_rules import judge_documents
@@ -168,6 +168,13 @@ def test_licences_are_found_and_others_are_not(spark):
     assert all(got[i].confirmed for i in range(4)) and got[0].notices[0].line == 1
 
 
+def test_every_known_notice_is_found(spark):
+    known = [(family, text) for family, texts in notices().items() for text in texts]
+    known += [("CC-BY-SA", "Released under the CC BY-SA 4.0"), ("GPL-3.0", "Released under the GPLv3"), ("Apache-2.0", "Distributed under Apache-2.0")]
+    got = {r.doc_id: r.license for r in scan_licenses(table(spark, [text for _, text in known])).collect()}
+    assert [(got[i], text) for i, (_, text) in enumerate(known)] == known
+
+
 @pytest.mark.parametrize("operator", [without_repeats, near_duplicates, document_counts, scan_licenses,
                                       lambda d: identify_languages(d, F.lit(True)),
                                       lambda d: mixed(d, {"source": F.col("source")}, F.length("text"))])

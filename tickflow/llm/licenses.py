@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 #: Licence families and the names that notices give them.
 NAMES = {
     "MIT": ("MIT License", "MIT licence", "Expat License"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license"),
-    "GPL-2.0": ("GNU General Public License, version 2", "GPLv2 license", "GNU GPL version 2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GPLv3 license", "GNU GPL version 3"),
-    "LGPL": ("GNU Lesser General Public License", "LGPL license"),
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3 license"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0 license", "Apache-2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GPLv2 license", "GNU GPL version 2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GPLv3 license", "GNU GPL version 3", "GPLv3"),
+    "LGPL": ("GNU Lesser General Public License", "LGPL license", "LGPL"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3 license", "AGPLv3"),
     "BSD": ("BSD License", "3-Clause BSD License", "2-Clause BSD License"),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "MPL 2.0 license"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "MPL 2.0 license", "MPL 2.0"),
     "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
@@ -46,10 +46,15 @@ SENTENCES = {
 OTHERS = ("The license fee is due every year.", "A driving licence is required.", "See the license file for details.",
           "This product is licensed, not sold.", "He lost his licence last year.", "Licensed under a commercial agreement.",
           "Released under the new label.", "All rights reserved. No license is granted.", "The general public was not admitted.",
-          "Permission to enter is granted by the office.", "Redistribution of wealth was debated.")
+          "Permission to enter is granted by the office.", "Redistribution of wealth was debated.",
+          "Apache helicopters flew over the town.", "The Apache web server answers requests.", "Mozilla released a new browser.",
+          "The GPL was written by Richard Stallman.", "Creative Commons is an organization.")
 
 #: Every notice holds one of these; other paragraphs are not looked at.
-TRIGGERS = ("licen", "permission is hereby granted", "redistribut", "gnu gpl")
+TRIGGERS = ("licen", "permission is hereby granted", "redistribut", "gpl", "apache", "mozilla", "mpl 2", "mplv2", "creative commons", "cc by")
+
+#: The same as a regular expression for lower-case text, whatever stands between the words.
+TRIGGERED = "|".join(TRIGGERS).replace(" ", "[^a-z0-9]+")
 
 
 def words(text: str) -> list[str]:
@@ -108,22 +113,26 @@ def train(epochs: int = 400, rate: float = 0.5, shrink: float = 2e-4) -> tuple[l
 
 
 def _paragraph(line: str, families: list[str], least: float) -> str:
-    """SQL for the family found in one paragraph, from its words; weights and notices are columns."""
+    """SQL for the family found in one paragraph, from its words; weights and notices are columns.
+
+    A paragraph that holds a whole notice of its likeliest family needs no least probability.
+    """
     own = f"filter(split(regexp_replace({line}, '[^a-z0-9]+', ' '), ' '), w -> w != '')"
     run = "transform(sequence(0, size(w) - {0}), i -> array_join(slice(w, i + 1, {0}), ' '))".format
     pairs, triples = (f"if(size(w) >= {n}, {run(n)}, cast(array() as array<string>))" for n in (2, 3))
     names = ", ".join(f"'{f}'" for f in families)
     return f"""
-        transform(transform(transform(transform(array({own}),
+        transform(transform(transform(transform(transform(array({own}),
             w -> named_struct('seen', array_distinct(concat(w, {pairs})), 'triples', {triples})),
             s -> named_struct('triples', s.triples, 'logits', aggregate(filter(weights, x -> array_contains(s.seen, x.gram)), bias,
                 (sum, x) -> zip_with(sum, x.weight, (a, b) -> a + b)))),
-            s -> named_struct('triples', s.triples, 'best', array_position(s.logits, array_max(s.logits)),
+            s -> named_struct('triples', s.triples, 'family', element_at(array({names}), cast(array_position(s.logits, array_max(s.logits)) as int)),
                 'probability', 1 / aggregate(s.logits, 0D, (sum, l) -> sum + exp(l - array_max(s.logits))))),
-            s -> named_struct('family', if(s.best > 1 and s.probability > {least}D, element_at(array({names}), cast(s.best as int)), null),
-                'probability', s.probability,
-                'similarity', array_max(transform(filter(notices, n -> n.family = element_at(array({names}), cast(s.best as int))),
-                    n -> size(array_intersect(n.grams, s.triples)) / size(n.grams)))))[0]"""
+            s -> named_struct('family', s.family, 'probability', s.probability,
+                'similarity', array_max(transform(filter(notices, n -> n.family = s.family),
+                    n -> size(array_intersect(n.grams, s.triples)) / size(n.grams))))),
+            s -> named_struct('family', if(s.family != '' and (s.probability > {least}D or s.similarity = 1), s.family, null),
+                'probability', s.probability, 'similarity', s.similarity))[0]"""
 
 
 def scan_licenses(docs: DataFrame, least_similarity: float = 0.6) -> DataFrame:
@@ -141,10 +150,7 @@ def scan_licenses(docs: DataFrame, least_similarity: float = 0.6) -> DataFrame:
     lines = F.split(F.lower(F.col("text").cast("string")), "\n")
 
     def triggered(text: Column) -> Column:
-        found = F.contains(text, F.lit(TRIGGERS[0]))
-        for trigger in TRIGGERS[1:]:
-            found = found | F.contains(text, F.lit(trigger))
-        return found
+        return F.rlike(text, F.lit(TRIGGERED))
 
     numbered = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("line"), line.alias("text"))), lambda p: triggered(p["text"]))
     looked = F.when(triggered(F.lower(F.col("text").cast("string"))), numbered)
