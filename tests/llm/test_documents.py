@@ -175,6 +175,17 @@ def test_every_known_notice_is_found(spark):
     assert [(got[i], text) for i, (_, text) in enumerate(known)] == known
 
 
+def test_wrapped_notices_are_found_whole(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    texts = ["Licensed under the Apache\nLicense, Version 2.0", header.format(3), header.format(2), "Some prose.\nReleased under the CC\nBY 4.0.",
+             "Released under the MIT License.\nLicensed under CC BY-NC 4.0.", "Released under the Apache\n\nhelicopter."]
+    got = {r.doc_id: r for r in scan_licenses(table(spark, texts)).collect()}
+    assert [[(n.line, n.license) for n in got[i].notices] for i in range(6)] == [
+        [(0, "Apache-2.0")], [(0, "GPL-3.0")], [(0, "GPL-2.0")], [(1, "CC-BY")], [(0, "MIT"), (1, "CC-BY-NC")], []]
+    assert all(got[i].confirmed for i in range(5))
+
+
 @pytest.mark.parametrize("operator", [without_repeats, near_duplicates, document_counts, scan_licenses,
                                       lambda d: identify_languages(d, F.lit(True)),
                                       lambda d: mixed(d, {"source": F.col("source")}, F.length("text"))])

@@ -13,7 +13,7 @@ import json
 import re
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Licence families and the names that notices give them.
@@ -35,11 +35,19 @@ NAMES = {
 PHRASES = ("Licensed under {}.", "Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.",
            "This project is licensed under the terms of the {}.", "Distributed under the {}, see the license file.")
 
-#: Sentences of full licence texts.
+#: What GNU licences ask to be put at the top of each file.
+GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+              "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+
+#: Sentences of full licence texts and file headers.
 SENTENCES = {
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-3.0": "This program is free software: you can redistribute it under the terms of the GNU General Public License, version 3",
+    "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "GPL-2.0": (GNU_HEADER.format("program", "General Public License", "2"),),
+    "GPL-3.0": ("This program is free software: you can redistribute it under the terms of the GNU General Public License, version 3",
+                GNU_HEADER.format("program", "General Public License", "3")),
+    "LGPL": (GNU_HEADER.format("library", "Lesser General Public License", "2.1"), GNU_HEADER.format("library", "Lesser General Public License", "3")),
+    "AGPL-3.0": (GNU_HEADER.format("program", "Affero General Public License", "3"),),
 }
 
 #: Paragraphs with similar words that name no licence of these families.
@@ -56,6 +64,9 @@ TRIGGERS = ("licen", "permission is hereby granted", "redistribut", "gpl", "apac
 #: The same as a regular expression for lower-case text, whatever stands between the words.
 TRIGGERED = "|".join(TRIGGERS).replace(" ", "[^a-z0-9]+")
 
+#: Lines over which one notice may be wrapped.
+WRAPPED = 8
+
 
 def words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower())
@@ -67,7 +78,7 @@ def grams(own: list[str], lengths: tuple[int, ...]) -> set[str]:
 
 def notices() -> dict[str, list[str]]:
     """The notices of each family."""
-    return {family: [p.format(n) for n in names for p in PHRASES] + [s for f, s in SENTENCES.items() if f == family]
+    return {family: [p.format(n) for n in names for p in PHRASES] + list(SENTENCES.get(family, ()))
             for family, names in NAMES.items()}
 
 
@@ -123,7 +134,7 @@ def _paragraph(line: str, families: list[str], least: float) -> str:
     names = ", ".join(f"'{f}'" for f in families)
     return f"""
         transform(transform(transform(transform(transform(array({own}),
-            w -> named_struct('seen', array_distinct(concat(w, {pairs})), 'triples', {triples})),
+            w -> named_struct('seen', array_intersect(transform(weights, x -> x.gram), concat(w, {pairs})), 'triples', {triples})),
             s -> named_struct('triples', s.triples, 'logits', aggregate(filter(weights, x -> array_contains(s.seen, x.gram)), bias,
                 (sum, x) -> zip_with(sum, x.weight, (a, b) -> a + b)))),
             s -> named_struct('triples', s.triples, 'family', element_at(array({names}), cast(array_position(s.logits, array_max(s.logits)) as int)),
@@ -138,29 +149,39 @@ def _paragraph(line: str, families: list[str], least: float) -> str:
 def scan_licenses(docs: DataFrame, least_similarity: float = 0.6) -> DataFrame:
     """The licence notices of every document.
 
-    Paragraphs are lines.  ``license`` is the family of the most similar notice
-    and ``probability`` its score, both null without one; ``confirmed`` is true
-    where the notice holds at least ``least_similarity`` of the three-word runs
-    of one of the family's own notices.  ``notices`` lists all that were found,
-    with their line numbers from 0.  A null text has none.
+    A notice is a line, or up to ``WRAPPED`` lines of a paragraph where these
+    together are more like a known notice; blank lines end a paragraph.
+    ``license`` is the family of the most similar notice and ``probability`` its
+    score, both null without one; ``confirmed`` is true where the notice holds
+    at least ``least_similarity`` of the three-word runs of one of the family's
+    own notices.  ``notices`` lists all that were found, with the numbers of
+    their first lines from 0.  A null text has none.
     """
     families, weights, bias, least = train()
     model = json.dumps([{"gram": g, "weight": w} for g, w in weights.items()])
     known = json.dumps([{"family": f, "grams": sorted(grams(words(t), (3,)))} for f, texts in notices().items() for t in texts if len(words(t)) > 2])
-    lines = F.split(F.lower(F.col("text").cast("string")), "\n")
-
-    def triggered(text: Column) -> Column:
-        return F.rlike(text, F.lit(TRIGGERED))
-
-    numbered = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("line"), line.alias("text"))), lambda p: triggered(p["text"]))
-    looked = F.when(triggered(F.lower(F.col("text").cast("string"))), numbered)
-    found = F.expr(f"filter(transform(looked, p -> named_struct('line', p.line, 'found', {_paragraph('p.text', families, least)})), n -> n.found.family is not null)")
+    text = F.lower(F.col("text").cast("string"))
+    lines = F.when(F.rlike(text, F.lit(TRIGGERED)), F.split(text, "\n"))
+    # Every run of lines without a blank one that holds a trigger.
+    joined = "array_join(slice(plain, i + 1, {}), ' ')".format
+    looked = F.expr(f"""
+        filter(flatten(transform(filter(sequence(0, size(plain) - 1), i -> {joined(WRAPPED)} rlike '{TRIGGERED}'),
+            i -> transform(filter(sequence(1, least({WRAPPED}, size(plain) - i)), n -> n = 1 or not exists(slice(blank, i + 1, n), b -> b)),
+                n -> named_struct('line', i, 'lines', n, 'text', {joined('n')})))), p -> p.text rlike '{TRIGGERED}')""")
+    found = F.expr(f"filter(transform(looked, p -> named_struct('line', p.line, 'lines', p.lines, 'found', {_paragraph('p.text', families, least)})), n -> n.found.family is not null)")
+    # Of runs that overlap, the most similar one counts, and the shortest of equals.
+    chosen = F.expr("""
+        array_sort(aggregate(
+            array_sort(transform(found, n -> named_struct('order', named_struct('a', -n.found.similarity, 'b', n.lines, 'c', n.line), 'n', n))),
+            filter(found, n -> false),
+            (kept, s) -> if(exists(kept, k -> k.line < s.n.line + s.n.lines and s.n.line < k.line + k.lines), kept, concat(kept, array(s.n)))))""")
     best = F.expr("array_max(transform(found, n -> named_struct('similarity', n.found.similarity, 'probability', n.found.probability, 'family', n.found.family, 'line', -n.line)))")
-    return (docs.select(F.col("doc_id").cast("long"), looked.alias("looked"),
+    return (docs.select(F.col("doc_id").cast("long"), F.transform(lines, lambda l: F.regexp_replace(l, "[^a-z0-9]+", " ")).alias("plain"),
+                        F.transform(lines, lambda l: ~F.rlike(l, F.lit(r"[\p{L}\p{N}]"))).alias("blank"),
                         F.from_json(F.lit(model), "array<struct<gram:string,weight:array<double>>>").alias("weights"),
                         F.from_json(F.lit(known), "array<struct<family:string,grams:array<string>>>").alias("notices"),
                         F.array(*map(F.lit, bias)).alias("bias"))
-            .withColumn("found", found).withColumn("best", best)
+            .withColumn("looked", looked).withColumn("found", found).withColumn("found", chosen).withColumn("best", best)
             .select("doc_id", F.col("best.family").alias("license"), F.col("best.probability").alias("probability"),
                     (F.col("best.similarity") >= least_similarity).alias("confirmed"),
                     F.coalesce(F.transform("found", lambda n: F.struct(n["line"].alias("line"), n["found"]["family"].alias("license"),
