@@ -15,7 +15,7 @@ from tickflow.llm.components import components
 from tickflow.llm.language import identify_languages
 from tickflow.llm.licenses import notices, scan_licenses
 from tickflow.llm.mixing import mixed
-from tickflow.llm.near_dedup import near_duplicates
+from tickflow.llm.near_dedup import TOKENS, TREES, branched, near_duplicates, path_nodes
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.quality_stats import document_counts
 from tickflow.llm.repeated_text import without_repeats
@@ -99,6 +99,17 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, node):
         [(len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_similar_pairs_meet_even_where_all_nodes_are_crowded(spark):
+    pairs = 20_000
+    differs = lambda i: (F.col("doc_id") % 2 == 1) & (F.pmod(F.xxhash64("doc_id", F.lit(i)), F.lit(5)) == 0)
+    token = lambda i: F.when(differs(i), F.col("doc_id")).otherwise(F.xxhash64("pair", F.lit(i)))
+    rows = (spark.range(2 * pairs).select(F.col("id").alias("doc_id"), F.expr("id div 2").alias("pair"))
+            .select("doc_id", F.array(*map(token, range(TOKENS))).alias("tokens"), F.col("doc_id").alias("part")).localCheckpoint())
+    nodes = branched(branched(path_nodes(rows, range(TREES)), rows), rows)
+    met = nodes.groupBy("node").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("a").distinct().count()
+    assert pairs - met < pairs / 1000
+
+
 def test_components_of_chains_and_rings(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 103), (103, 101), (101, 100), (7, 7), (200, 200)]
     got = {r.a: r.b for r in components(spark.createDataFrame(links, "x long, y long")).collect()}

@@ -7,8 +7,8 @@ is still crowded chooses another token by its own path and branches again, so
 similar sets stay together and others part.  Small nodes are compared
 exhaustively on the full sets.  One tree misses a pair of similarity 0.8 with a
 chance of 0.04, or 0.24 if it has to pass two crowded nodes; independent trees
-repeat the search, which leaves a chance of three in a thousand for a pair that only
-meets in crowded nodes and of three in a million for all others.
+repeat the search, which leaves a chance below one in a thousand for a pair that
+only meets in crowded nodes and of a few in a million for all others.
 
 Crowded groups never meet in one task.  Equal sets count once.  A crowded node
 is first compared with its most typical member, in chunks; what that already
@@ -33,6 +33,9 @@ from tickflow.session import saved
 #: Minwise tokens per set.
 TOKENS = 24
 
+#: Independent trees.
+TREES = 8
+
 #: Sets that one task compares with each other at most.
 NODE = 600
 
@@ -156,7 +159,7 @@ def most_typical(crowded: DataFrame, rows: DataFrame) -> DataFrame:
             .select("node", "size", (-F.col("best")["col2"]).alias("doc_id")))
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 4, depth: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = TREES, depth: int = 3) -> DataFrame:
     """Set size and group of every document.
 
     Documents are linked where the Jaccard similarity of their ``width``-word
