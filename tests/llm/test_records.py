@@ -50,6 +50,14 @@ def test_long_words_stream_through_a_small_buffer(tokenizer):
         assert mine.encode(word) == library.encode(word, add_special_tokens=False).ids
 
 
+def test_decoded_text_is_read_from_the_ids(tokenizer):
+    mine = Transducer(tokenizer[1])
+    ids, decoded = mine.encode_texts(["some words"])[0]
+    assert decoded == tokenizer[0].decode([int(i) for i in ids.split()], skip_special_tokens=False)
+    mine.names[int(ids.split()[0])] = "other"
+    assert mine.encode_texts(["some words"])[0][1].split()[0] == "other"
+
+
 def test_decoder_holds_back_unfinished_characters(tokenizer):
     mine = Transducer(tokenizer[1])
     assert "".join(mine.read_text(mine.encode("naïve 漢字 🙂"))) == "naïve 漢字 🙂 "

@@ -69,8 +69,8 @@ class Transducer:
         self.lookahead = max(len(t.removesuffix(self.suffix)) for t in ids)
         self.buffer = max(buffer, 2 * self.lookahead)
         self.remembered = remembered
-        self.young: dict[str, tuple[str, str]] = {}
-        self.old: dict[str, tuple[str, str]] = {}
+        self.young: dict[str, str] = {}
+        self.old: dict[str, str] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols; the number of merges where there is none."""
@@ -158,7 +158,7 @@ class Transducer:
         return out
 
     def learn(self, chunks: set[str]) -> None:
-        """Make the ids and decoded text of white-space separated chunks known."""
+        """Make the ids of white-space separated chunks known."""
         if len(self.young) >= self.remembered:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
@@ -169,16 +169,14 @@ class Transducer:
                     young[chunk] = old[chunk]
                 else:
                     new.append(chunk)
-        names, numbers = self.names, self.numbers
+        numbers = self.numbers
         whole = [c for c in new if c.isalpha()]
         for chunk, ids in zip(whole, self.encode_words(whole)):
-            ids = list(ids)
-            young[chunk] = (" ".join([numbers[i] for i in ids]), " ".join([names[i] for i in ids]))
+            young[chunk] = " ".join([numbers[i] for i in ids])
         mixed = [(c, self.words(c)) for c in new if c not in young]
         found = iter(self.encode_words([w for _, own in mixed for w in own]))
         for chunk, own in mixed:
-            ids = [i for _ in own for i in next(found)]
-            young[chunk] = (" ".join([numbers[i] for i in ids]), " ".join([names[i] for i in ids]))
+            young[chunk] = " ".join([numbers[i] for _ in own for i in next(found)])
 
     def normalized(self, text: str) -> list[str]:
         """Chunks of a text without control tokens: composed, lower case, split at white space."""
@@ -188,7 +186,7 @@ class Transducer:
         return text.split()
 
     def encode_texts(self, texts: list[str]) -> list[tuple[str, str]]:
-        """Ids and decoded text of each text, both joined by single spaces."""
+        """Ids of each text, and the text decoded from them, both joined by single spaces."""
         parts: list[list[str]] = []
         for text in texts:
             own: list[str] = []
@@ -196,12 +194,9 @@ class Transducer:
                 own += [piece] if piece in self.special else self.normalized(piece)
             parts.append(own)
         self.learn(set().union(*parts) - self.special.keys())
-        self.young.update((t, (str(i), t)) for t, i in self.special.items())
-        out = []
-        for own in parts:
-            found = [x for x in map(self.young.__getitem__, own) if x[0]]
-            out.append((" ".join([x[0] for x in found]), " ".join([x[1] for x in found])))
-        return out
+        self.young.update((t, str(i)) for t, i in self.special.items())
+        encoded = [" ".join(filter(None, map(self.young.__getitem__, own))) for own in parts]
+        return [(ids, self.decode(map(int, ids.split()))) for ids in encoded]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of one text."""
