@@ -8,14 +8,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickflow.llm.centroid_clusters import cluster_vectors
 from tickflow.llm.common import read
 from tickflow.llm.language import identify_languages
+from tickflow.llm.lexical_search import search
 from tickflow.llm.licenses import scan_licenses
 from tickflow.llm.mixing import mixed
 from tickflow.llm.near_dedup import near_duplicates
 from tickflow.llm.nearest import nearest
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.repeated_text import without_repeats
+from tickflow.llm.token_counts import count_tokens
 from tickflow.llm.tokens import tokenize_documents
 
 
@@ -79,3 +82,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of every document."""
     return scan_licenses(read(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find training texts that hold test questions."""
+    return search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Size and token count of every document, to plan training runs and find texts longer than the context."""
+    path = Path(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(read(spark, root, "documents"), path.read_bytes())
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding after ten rounds of exact k-means."""
+    return cluster_vectors(read(spark, root, "embeddings"))
