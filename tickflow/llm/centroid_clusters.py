@@ -206,13 +206,13 @@ def cluster_vectors(rows: DataFrame, clusters: int = 8, rounds: int = 10, size:
     reference = Reference(vectors, centroids)
     n, total, every = reference.n, reference.total, sum(reference.n)
     for done in range(1, rounds + 1):
-        centroids = moved_centroids(centroids, n, total)
-        if done == rounds:
+        before, centroids = centroids, moved_centroids(centroids, n, total)
+        if done == rounds or (centroids == before).all():  # once none moves, none ever will
             break
         unsure = reference.table.where(ambiguous(needed_slack(reference, centroids)))
         if 2 * unsure.count() > every:
-            before, reference = reference, Reference(reference.table, centroids)
-            remove_folder(spark, before.path)
+            replaced, reference = reference, Reference(reference.table, centroids)
+            remove_folder(spark, replaced.path)
             n, total = reference.n, reference.total
         else:
             more, changed = gains(unsure, *centroids.shape, centroids)
