@@ -7,6 +7,7 @@ import glob
 import json
 import math
 import os
+import random
 import shutil
 import tempfile
 
@@ -18,6 +19,7 @@ from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
 from tickflow.sources import tables as src
+from tickflow.streaming import handled as H
 from tickflow.streaming import jobs as SJ
 
 LOG_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -67,9 +69,8 @@ def test_late_rows_are_dropped_and_reported(spark):
     log = src.stream_table(spark, os.path.join(work, "in"), "trade_log", max_files_per_trigger=1)
     out = os.path.join(work, "out")
     SJ.run_to_end(SJ.start_indicators_chunked(log, _subs(spark), out, os.path.join(out, "_cp"), available_now=True))
-    # The row at the epoch itself is at the first watermark.
-    assert sorted(r.offset for r in SJ.read_late_rows(spark, out).collect()) == [0, 2, 4, 6]
-    assert sorted(r.trade_id for r in SJ.read_indicators(spark, out).collect()) == [1, 3, 5, 7]
+    assert sorted(r.offset for r in SJ.read_late_rows(spark, out).collect()) == [2, 4, 6]
+    assert sorted(r.trade_id for r in SJ.read_indicators(spark, out).collect()) == [0, 1, 3, 5, 7]
 
 
 def _landed_log(spark, root, folder, files=4):
@@ -141,6 +142,46 @@ def test_late_appends_are_stored_and_counted_once(spark):
     assert counts == {"accepted": 30, "malformed_json": 1}
 
 
+def _plain_runs(records: set) -> set:
+    """Unbroken runs of offsets, one record at a time."""
+    runs: list = []
+    for topic, partition, offset in sorted(records):
+        if runs and runs[-1][:2] == [topic, partition] and runs[-1][3] == offset - 1:
+            runs[-1][3] = offset
+        else:
+            runs.append([topic, partition, offset, offset])
+    return {tuple(r) for r in runs}
+
+
+def test_handled_ranges_skip_and_join_like_a_set(spark):
+    """Random batches with gaps, copies and late appends, over a few stretches of offsets."""
+    rng = random.Random(3)
+    handled, seen = spark.createDataFrame([], H.RANGES), set()
+    for _ in range(4):
+        base = rng.choice([0, H.STRETCH - 15, 5 * H.STRETCH - 3])
+        batch = [(rng.choice("ab"), rng.randrange(2), base + rng.randrange(30), "x") for _ in range(60)]
+        rows = spark.createDataFrame(batch, "topic string, partition int, offset long, note string")
+        fresh = H.not_handled(rows, handled)
+        got = [tuple(r)[:3] for r in fresh.collect()]
+        assert sorted(got) == sorted({b[:3] for b in batch} - seen)
+        assert fresh.columns == rows.columns
+        seen |= set(got)
+        ranges = [tuple(r) for r in H.joined(handled.union(H.ranges_of(fresh))).collect()]
+        assert len(ranges) == len(set(ranges)) and set(ranges) == _plain_runs(seen)
+        handled = spark.createDataFrame(ranges, H.RANGES)
+
+
+def test_state_of_the_trade_table_does_not_grow_with_batches(spark):
+    work = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    folder, table, cp = (os.path.join(work, n) for n in ("in", "table", "cp"))
+    _land(spark, [_record(spark, [(k, 1_700_000_000_000, 1)]) for k in (0, 1, 3, 2, 9, 3)], folder)
+    SJ.run_to_end(SJ.start_trade_table(src.stream_table(spark, folder, "trade_log", max_files_per_trigger=1), None, table, cp,
+                                       now_ms=0, available_now=True))
+    assert [tuple(r)[2:] for r in SJ.read_handled_ranges(spark, cp).orderBy("first_offset").collect()] == [(0, 3, 4), (9, 9, 1)]
+    assert len(glob.glob(os.path.join(cp, "handled", "*", "part-*"))) == 2
+    assert spark.read.parquet(table).count() == 5
+
+
 def test_counts_cover_every_batch(spark, sf0001):
     work = tempfile.mkdtemp(prefix="counts-", dir="/tmp")
     slices, _ = _landed_log(spark, sf0001, None, files=5)

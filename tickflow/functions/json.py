@@ -36,25 +36,22 @@ def utf8_text(c: Column) -> Column:
 _AFTER = "~end~"
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a variant; null when the text is not one JSON value.
-
-    The parser stops after the first value it reads.  The text is therefore
-    read as the first item of an array that must end with a marker right
-    after it, so anything else that follows the value makes it invalid.
-    """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER}"]')))
-    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == _AFTER) & F.try_variant_get(v, "$[2]", "variant").isNull()
-    return F.transform(F.array(whole), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
-
-
 def with_parsed(df: DataFrame, text: str) -> DataFrame:
-    """Add ``_json``, the parse of column ``text``, and ``_kind``, its JSON type.
+    """Add ``_json``, column ``text`` parsed into a variant, and ``_kind``, its JSON type.
 
-    Of a key that an object repeats, the last value counts.
+    ``_json`` is null when the text is not exactly one JSON value.  The parser
+    stops after the first value it reads, so the text is read as the first item
+    of an array that must end with a marker right after it.  The marker never
+    occurs in the text: where the usual one does, it is a longer string than
+    the text itself.  Of a key that an object repeats, the last value counts.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.withColumn("_json", parse(F.col(text))).withColumn("_kind", kind(F.col("_json")))
+    raw = F.col(text)
+    marker = F.when(raw.contains(_AFTER), F.repeat(F.lit("~"), F.length(raw) + 1)).otherwise(F.lit(_AFTER))
+    whole = df.withColumn("_whole", F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), marker, F.lit('"]'))))
+    alone = (F.try_variant_get("_whole", "$[1]", "string") == marker) & F.try_variant_get("_whole", "$[2]", "variant").isNull()
+    parsed = whole.withColumn("_json", F.when(alone, F.try_variant_get("_whole", "$[0]", "variant"))).drop("_whole")
+    return parsed.withColumn("_kind", kind(F.col("_json")))
 
 
 def kind(v: Column) -> Column:

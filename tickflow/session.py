@@ -47,6 +47,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder on any Hadoop file system; only for folders that the caller wrote itself in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -29,7 +29,9 @@ from tickflow.operators import frames as FR
 from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
+from tickflow.session import path_exists
 from tickflow.sources.sinks import SYMBOL_FOLDER
+from tickflow.streaming.handled import RANGES, joined, not_handled, ranges_of
 from tickflow.streaming.scorer import score_stream
 
 SCORER_GROUP = "risk-scorer"
@@ -50,14 +52,6 @@ def run_to_end(query) -> list[dict]:
     return [p for p in query.recentProgress]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def batch_writer(outputs):
     """A ``foreachBatch`` function writing each output to its ``batch_id`` partition.
 
@@ -77,7 +71,7 @@ def batch_writer(outputs):
                 if parts:
                     rows = rows.hint("rebalance", *parts)
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id", *parts).parquet(path))
+                 .partitionBy(*parts, "batch_id").parquet(path))
         finally:
             if many:
                 df.unpersist()
@@ -226,27 +220,26 @@ INGEST_COUNTS = T.StructType([
     T.StructField("records", T.LongType()),
 ])
 
-_SEEN = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("append_date", T.StringType()),
-])
+
+def _slot(folder: str, batch_id: int) -> str:
+    return os.path.join(folder, f"slot={batch_id % 2}")
 
 
-def new_records(rows: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
-    """Rows of records that no earlier batch held, one row each.
+def read_slot(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` left in ``folder``; nothing when it is the one before the first.
 
-    Landed copies of a record agree in log position and append time, so a batch
-    is compared with the stored positions of its own append dates only, however
-    far these lie back.  Positions of a replayed batch are ignored and replaced.
+    Batches take turns with two slots, so a replayed batch finds what it found
+    before, and the number of files does not grow with the number of batches.
     """
-    spark = rows.sparkSession
-    rows = rows.withColumn("append_date", F.coalesce(TM.ts_date_string(F.col("log_timestamp")), F.lit("none")))
-    rows = rows.dropDuplicates(L.RECORD_KEY)
-    dates = [r.append_date for r in rows.select("append_date").distinct().collect()]
-    seen = read_batches(spark, seen_path, _SEEN).where(F.col("append_date").isin(dates) & (F.col("batch_id") < batch_id))
-    return rows.join(seen.select(*L.RECORD_KEY), L.RECORD_KEY, "left_anti")
+    path = _slot(folder, batch_id)
+    if batch_id < 0 or not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_slot(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Leave the state of ``batch_id`` for the next batch."""
+    rows.write.mode("overwrite").parquet(_slot(folder, batch_id))
 
 
 def _count_outcomes(rows: DataFrame) -> DataFrame:
@@ -254,27 +247,35 @@ def _count_outcomes(rows: DataFrame) -> DataFrame:
         F.count("*").alias("records"))
 
 
+def _add_to_state(fresh: DataFrame, checkpoint: str, batch_id: int) -> None:
+    """Add the records of a batch to the handled ranges and to the counts."""
+    spark, handled, counts = fresh.sparkSession, os.path.join(checkpoint, "handled"), os.path.join(checkpoint, "counts")
+    ranges = read_slot(spark, handled, RANGES, batch_id - 1).union(ranges_of(fresh))
+    write_slot(joined(ranges).coalesce(1), handled, batch_id)
+    total = read_slot(spark, counts, INGEST_COUNTS, batch_id - 1).union(_count_outcomes(fresh))
+    write_slot(total.groupBy("topic", "outcome").agg(F.sum("records").alias("records")).coalesce(1), counts, batch_id)
+
+
 def start_trade_table(log: DataFrame, subscriptions: DataFrame | None, table: str, checkpoint: str,
                       now_ms: int | None = None, available_now: bool = False, group: str = WRITER_GROUP):
     """Continuously coerce the writer's topics and append accepted rows to the trade table.
 
     The table is Parquet partitioned by ``trade_date`` and then by batch, and is
     created by the first batch.  Every record is stored once, whatever its trade
-    or append time and however often it was landed.  Accepted and rejected
-    counts of every batch are kept beside the checkpoint; read them with
-    :func:`read_ingest_counts`.
+    or append time and however often it was landed: the checkpoint remembers the
+    handled records as ranges of offsets (:func:`read_handled_ranges`), beside
+    the counts of accepted and rejected ones (:func:`read_ingest_counts`).
     """
     src = L.for_group(log, subscriptions, group) if subscriptions is not None else log
-    rows = C.outcomes(src.withColumnRenamed("timestamp", "log_timestamp"), now_ms, keep=["log_timestamp"]).drop("value")
+    rows = C.outcomes(src, now_ms).drop("value")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = new_records(df, batch_id, os.path.join(checkpoint, "seen")).persist()
+        handled = read_slot(df.sparkSession, os.path.join(checkpoint, "handled"), RANGES, batch_id - 1)
+        fresh = not_handled(df, handled).persist()
         try:
             stored = C.accepted(fresh).select(*schemas.TRADE_TABLE.fieldNames())
             batch_writer([(lambda d: d, table, ["trade_date"])])(stored, batch_id)
-            batch_writer([(_count_outcomes, os.path.join(checkpoint, "counts"), [])])(fresh, batch_id)
-            seen = fresh.select(*_SEEN.fieldNames())
-            batch_writer([(lambda d: d, os.path.join(checkpoint, "seen"), ["append_date"])])(seen, batch_id)
+            _add_to_state(fresh, checkpoint, batch_id)
         finally:
             fresh.unpersist()
 
@@ -284,24 +285,36 @@ def start_trade_table(log: DataFrame, subscriptions: DataFrame | None, table: st
 
 def start_ingest_counts(log: DataFrame, checkpoint: str, now_ms: int | None = None, available_now: bool = False):
     """Running accepted and rejected counts per topic and reason, without storing the trades."""
-    rows = C.outcomes(log.withColumnRenamed("timestamp", "log_timestamp"), now_ms, keep=["log_timestamp"]).select(
-        *L.RECORD_KEY, "log_timestamp", "reject_reason")
+    rows = C.outcomes(log, now_ms).select(*L.RECORD_KEY, "reject_reason")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        fresh = new_records(df, batch_id, os.path.join(checkpoint, "seen"))
-        batch_writer([
-            (_count_outcomes, os.path.join(checkpoint, "counts"), []),
-            (lambda d: d.select(*_SEEN.fieldNames()), os.path.join(checkpoint, "seen"), ["append_date"]),
-        ])(fresh, batch_id)
+        handled = read_slot(df.sparkSession, os.path.join(checkpoint, "handled"), RANGES, batch_id - 1)
+        fresh = not_handled(df, handled).persist()
+        try:
+            _add_to_state(fresh, checkpoint, batch_id)
+        finally:
+            fresh.unpersist()
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, REFRESH).start()
 
 
+def _both_slots(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    return read_slot(spark, folder, schema, 0).union(read_slot(spark, folder, schema, 1))
+
+
 def read_ingest_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Records per topic and outcome over all batches of a writer or counter with this checkpoint."""
-    batches = read_batches(spark, os.path.join(checkpoint, "counts"), INGEST_COUNTS)
-    return batches.groupBy("topic", "outcome").agg(F.sum("records").alias("records"))
+    # Counts only grow, so the larger one is the newer.
+    counts = _both_slots(spark, os.path.join(checkpoint, "counts"), INGEST_COUNTS)
+    return counts.groupBy("topic", "outcome").agg(F.max("records").alias("records"))
+
+
+def read_handled_ranges(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The unbroken ranges of offsets that a writer or counter with this checkpoint has handled."""
+    # The newer slot covers all that the older one does.
+    ranges = joined(_both_slots(spark, os.path.join(checkpoint, "handled"), RANGES))
+    return ranges.withColumn("records", F.col("last_offset") - F.col("first_offset") + 1)
 
 
 # ---------------------------------------------------------------- live dashboard
@@ -400,23 +413,15 @@ def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str,
     state = os.path.join(out, "_state")
     feature_schema = T.StructType([f for f in feats.schema.fields])
 
-    def slot(name: str, batch_id: int) -> str:
-        return os.path.join(state, f"slot={batch_id % 2}", name)
-
-    def read_slot(name: str, schema: T.StructType, batch_id: int) -> DataFrame:
-        path = slot(name, batch_id)
-        rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
-        return rows
+    def state_of(name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+        return read_slot(spark, os.path.join(state, name), schema, batch_id)
 
     def watermark(ts):
-        base = F.unix_micros(F.lit(ts)) if ts is not None else F.lit(delay_us)
-        return F.timestamp_micros(base - F.lit(delay_us))
+        """Null, and so before every row, as long as nothing was read."""
+        return F.timestamp_micros(F.unix_micros(F.lit(ts).cast("timestamp")) - F.lit(delay_us))
 
     def step(df: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            prev = read_slot("max", _SLOT_STATE, batch_id - 1).where(F.col("batch") == batch_id - 1).first()
-        else:
-            prev = None
+        prev = state_of("max", _SLOT_STATE, batch_id - 1).where(F.col("batch") == batch_id - 1).first()
         max_prev = prev.max_now if prev else None
         df = df.persist()
         try:
@@ -429,9 +434,9 @@ def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str,
                                               (F.unix_millis(late_wm) + F.lit(int(delay_seconds * 1000))
                                                - F.unix_millis("event_time")).alias("lag_ms")),
                            os.path.join(out, "late"), [])])(late, batch_id)
-            fresh = df.where(F.col("event_time") > late_wm)
-            pending = read_slot("pending", feature_schema, batch_id - 1) if batch_id > 0 else fresh.limit(0)
-            history = read_slot("history", feature_schema, batch_id - 1) if batch_id > 0 else fresh.limit(0)
+            fresh = df.where(late_wm.isNull() | (F.col("event_time") > late_wm))
+            pending = state_of("pending", feature_schema, batch_id - 1)
+            history = state_of("history", feature_schema, batch_id - 1)
             pool = pending.unionByName(fresh).dropDuplicates(L.RECORD_KEY)
             release_wm = watermark(max_now)
             ready = pool.where(F.col("event_time") <= release_wm)
@@ -452,10 +457,9 @@ def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str,
                 F.col("trade_time").desc(), F.col("trade_id").desc_nulls_last(), F.col("topic").desc(),
                 F.col("partition").desc(), F.col("offset").desc())
             kept = recent.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= keep_rows).drop("_r")
-            kept.write.mode("overwrite").parquet(slot("history", batch_id))
-            waiting.write.mode("overwrite").parquet(slot("pending", batch_id))
-            spark.createDataFrame([(batch_id, max_now, max_prev)], _SLOT_STATE).coalesce(1) \
-                .write.mode("overwrite").parquet(slot("max", batch_id))
+            write_slot(kept, os.path.join(state, "history"), batch_id)
+            write_slot(waiting, os.path.join(state, "pending"), batch_id)
+            write_slot(spark.createDataFrame([(batch_id, max_now, max_prev)], _SLOT_STATE).coalesce(1), os.path.join(state, "max"), batch_id)
         finally:
             df.unpersist()
 
