@@ -52,7 +52,7 @@ def pair_sums(returns: DataFrame, first: np.ndarray) -> DataFrame:
     blocks = -(-len(first) // SYMBOLS)
     shared = returns.sparkSession.sparkContext.broadcast(first)
 
-    def products(key, table: pa.Table) -> pa.Table:
+    def products(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         chunk, i, j = (k.as_py() for k in key)
         n, k = table.column("n").to_numpy(), table.column("k").to_numpy() - chunk * BUCKETS
         value = table.column("value").to_numpy()

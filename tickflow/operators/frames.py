@@ -27,6 +27,9 @@ from tickflow.schemas import FRAME_KEYS
 
 TOPIC_PREFIX = "crypto_trades_"
 UNKNOWN_KEY = "unknown"
+
+#: Topic of refused frames in a published log; it does not begin with the prefix of trade topics.
+REJECTS_TOPIC = "rejected_frames"
 OUTCOMES = ("accepted", "malformed_json", "not_envelope", "bad_payload", "missing_field")
 
 _STRING_FIELDS = ("event_type", "symbol")
@@ -145,6 +148,23 @@ def to_log_from_parsed(parsed_frames: DataFrame, prefix: str = TOPIC_PREFIX) ->
     )
 
 
+def published(frames: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """Every frame as one log record ``(topic, key, value, landed_at)``.
+
+    Accepted frames go to their symbol's topic.  Refused ones go to
+    ``REJECTS_TOPIC`` as they came, with their reason as key, so that one write
+    covers both.  Other columns of ``frames`` pass through.
+    """
+    own = [c for c in frames.columns if c not in ("value", "landed_at")]
+    accepted = F.col("reject_reason").isNull()
+    rows = parsed(frames).withColumn("_key", F.coalesce("reject_reason", routing_key()))
+    return rows.select(
+        F.when(accepted, F.concat(F.lit(prefix), F.col("_key"))).otherwise(F.lit(REJECTS_TOPIC)).alias("topic"),
+        F.encode("_key", "UTF-8").alias("key"),
+        F.encode(F.when(accepted, record_json()).otherwise(F.col("value")), "UTF-8").alias("value"),
+        "landed_at", *own)
+
+
 def routed_topic_counts(frames: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     """Accepted frames per destination topic and routing key."""
     a = accepted(frames).withColumn("_key", routing_key())

@@ -17,7 +17,9 @@ from tickflow.operators import insights as I
 from tickflow.operators import lateness as LT
 from tickflow.operators import log as L
 from tickflow.operators import market as M
+from tickflow.operators import outcomes as O
 from tickflow.operators import scoring as S
+from tickflow.operators.correlation import return_correlations as return_pairs
 from tickflow.functions import time as TM
 from tickflow.sources import tables as src
 
@@ -309,3 +311,13 @@ def alert_incidents(spark: SparkSession, root: str, quiet_seconds: int = 60) ->
 
 def delivery_delay(spark: SparkSession, root: str, limit_ms: int = 1000) -> DataFrame:
     return I.delivery_delay(src.trade_log(spark, root), limit_ms)
+
+
+def alert_outcomes(spark: SparkSession, root: str, horizon_seconds: float = 300) -> DataFrame:
+    """How far prices moved after trades of each risk level, to judge whether alerts mean anything."""
+    return O.alert_outcomes(risk_levels(spark, root), horizon_seconds)
+
+
+def return_correlations(spark: SparkSession, root: str, seconds: int = 300) -> DataFrame:
+    """How closely each pair of symbols moves together."""
+    return return_pairs(src.trades(spark, root), seconds)

@@ -23,8 +23,9 @@ from tickflow.operators import frames as FR
 from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
+from tickflow.operators.backfill import missing_trades
 from tickflow.plans.batch import SCORE_INPUT, SCORER_GROUP, WRITER_GROUP
-from tickflow.session import run_folder, saved
+from tickflow.session import path_exists, run_folder, saved
 from tickflow.sources import sinks
 from tickflow.sources import tables as src
 
@@ -140,6 +141,26 @@ def log_to_line_protocol(spark: SparkSession, root: str, out: str | None = None,
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+def trade_table_backfill(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Append the log's trades that the stored table lacks; returns the rows appended by this run.
+
+    ``table`` is a folder partitioned by ``trade_date`` that adds to ``trades``,
+    such as the live writer's.  Both count as stored, so a second run appends
+    nothing, and a run that failed halfway is completed by the next.  Records
+    without a trade time are left out, as nothing tells when they were stored.
+    """
+    table = table or run_folder(spark, "backfill")
+    stored = src.trades(spark, root)
+    if path_exists(spark, table):
+        stored = stored.union(spark.read.schema(schemas.TRADE_TABLE).parquet(table).select(*stored.columns))
+    log = L.for_group(src.trade_log(spark, root), src.subscriptions(spark, root), WRITER_GROUP)
+    # A time that no record has marks those that were given the default.
+    accepted = C.accepted(C.outcomes(log, now_ms=TM.FIRST_MS)).where(F.col("trade_time") != TM.FIRST_MS)
+    missing = saved(missing_trades(accepted, stored))
+    missing.hint("rebalance", "trade_date").write.mode("append").partitionBy("trade_date").parquet(table)
+    return missing
+
+
 # ---------------------------------------------------------------- dashboard
 
 DASHBOARD_SYMBOLS = ("BTCUSDT", "ETHUSDT")

@@ -30,7 +30,7 @@ from tickflow.operators import log as L
 from tickflow.operators import market as M
 from tickflow.operators import scoring as S
 from tickflow.session import path_exists
-from tickflow.sources.sinks import SYMBOL_FOLDER
+from tickflow.sources.sinks import KAFKA_PRODUCER_OPTIONS, SYMBOL_FOLDER
 from tickflow.streaming.handled import RANGES, joined, not_handled, ranges_of
 from tickflow.streaming.scorer import score_stream
 
@@ -113,6 +113,43 @@ def start_frames_to_log(frames: DataFrame, out: str, checkpoint: str, prefix: st
     return _trigger(w, available_now, CHECKPOINT_INTERVAL).start()
 
 
+PUBLISHED = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
+
+def start_publishing(frames: DataFrame, checkpoint: str, out: str | None = None, servers: str | None = None,
+                     prefix: str = FR.TOPIC_PREFIX, options: dict | None = None, available_now: bool = False):
+    """Continuously publish every landed frame to its topic, refused ones to a topic of their own.
+
+    With ``servers`` the records go to Kafka, acknowledged by all replicas, batched
+    and compressed; this needs Spark's Kafka connector.  Kafka may get a record
+    twice when a batch is repeated after a failure.  Without a broker they go to
+    a folder per topic under ``out``, each exactly once; read that with
+    :func:`published_log`.
+    """
+    records = FR.published(frames, prefix)
+    if servers:
+        w = records.select("topic", "key", "value").writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+        w = w.options(**{**KAFKA_PRODUCER_OPTIONS, **(options or {})})
+    else:
+        w = records.writeStream.format("parquet").option("path", out).partitionBy("topic")
+    return _trigger(w.option("checkpointLocation", checkpoint), available_now, CHECKPOINT_INTERVAL).start()
+
+
+def published_log(spark: SparkSession, out: str) -> DataFrame:
+    """The records that :func:`start_publishing` writes to ``out``, as a stream in the log's columns.
+
+    Files have no offsets; Spark's file log delivers each record once.
+    """
+    rows = spark.readStream.schema(PUBLISHED).parquet(out)
+    return rows.select("key", "value", "topic", F.lit(0).alias("partition"), F.lit(None).cast("long").alias("offset"),
+                       F.col("landed_at").alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -250,7 +287,7 @@ def _count_outcomes(rows: DataFrame) -> DataFrame:
 def _add_to_state(fresh: DataFrame, checkpoint: str, batch_id: int) -> None:
     """Add the records of a batch to the handled ranges and to the counts."""
     spark, handled, counts = fresh.sparkSession, os.path.join(checkpoint, "handled"), os.path.join(checkpoint, "counts")
-    ranges = read_slot(spark, handled, RANGES, batch_id - 1).union(ranges_of(fresh))
+    ranges = read_slot(spark, handled, RANGES, batch_id - 1).union(ranges_of(fresh.where("offset is not null")))
     write_slot(joined(ranges).coalesce(1), handled, batch_id)
     total = read_slot(spark, counts, INGEST_COUNTS, batch_id - 1).union(_count_outcomes(fresh))
     write_slot(total.groupBy("topic", "outcome").agg(F.sum("records").alias("records")).coalesce(1), counts, batch_id)
@@ -265,13 +302,14 @@ def start_trade_table(log: DataFrame, subscriptions: DataFrame | None, table: st
     or append time and however often it was landed: the checkpoint remembers the
     handled records as ranges of offsets (:func:`read_handled_ranges`), beside
     the counts of accepted and rejected ones (:func:`read_ingest_counts`).
+    Records without an offset are taken as delivered once.
     """
     src = L.for_group(log, subscriptions, group) if subscriptions is not None else log
     rows = C.outcomes(src, now_ms).drop("value")
 
     def write(df: DataFrame, batch_id: int) -> None:
         handled = read_slot(df.sparkSession, os.path.join(checkpoint, "handled"), RANGES, batch_id - 1)
-        fresh = not_handled(df, handled).persist()
+        fresh = not_handled(df.where("offset is not null"), handled).union(df.where("offset is null")).persist()
         try:
             stored = C.accepted(fresh).select(*schemas.TRADE_TABLE.fieldNames())
             batch_writer([(lambda d: d, table, ["trade_date"])])(stored, batch_id)
