@@ -53,7 +53,7 @@ DEFAULT_CHUNK_ROWS = 2_000_000
 
 
 def _frames(df: DataFrame, partition_cols: list[str], order: list[Column], preceding: int,
-            threshold_preceding: int, risk_scale: float, multiplier: float) -> DataFrame:
+            threshold_preceding: int, risk_scale: float, multiplier: float, mark: str | None = None) -> DataFrame:
     """Apply the two stacked row frames over one partitioning and order (one sort)."""
     w = Window.partitionBy(*partition_cols).orderBy(*order)
     stats = w.rowsBetween(-preceding, Window.currentRow)
@@ -66,18 +66,22 @@ def _frames(df: DataFrame, partition_cols: list[str], order: list[Column], prece
         .withColumn("mean_abs_z", F.avg(F.abs(F.col("z_score"))).over(thr))
         .withColumn("dynamic_threshold", F.col("mean_abs_z") * F.lit(float(multiplier)))
     )
+    if mark:
+        out = out.withColumn("depends", F.max(mark).over(w.rowsBetween(-preceding - threshold_preceding, Window.currentRow)))
     return out
 
 
 def score(features: DataFrame, preceding: int = 100, threshold_preceding: int = 50, risk_scale: float = 20.0,
           multiplier: float = 3.0, chunk_rows: int | None = DEFAULT_CHUNK_ROWS,
-          dedupe: bool = True) -> DataFrame:
+          dedupe: bool = True, mark: str | None = None) -> DataFrame:
     """Score trade features; adds the rolling statistics, z, risk and threshold columns.
 
     ``features`` needs ``symbol, trade_id, trade_time, price, topic, partition,
     offset``.  With ``dedupe`` the landed copies of a record are removed on
     the same shuffle that numbers the rows.  ``chunk_rows=None`` uses the
-    plain per-symbol window (one task per symbol).
+    plain per-symbol window (one task per symbol).  With ``mark``, the name of a
+    boolean column, ``depends`` tells whether it holds for the row or any earlier
+    one that its scores depend on.
 
     The chunked path writes the range-partitioned rows once to the session's
     checkpoint folder and reads them back: the positions and partition totals
@@ -88,7 +92,7 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     """
     if chunk_rows is None:
         base = features.dropDuplicates(DEDUP_KEY) if dedupe else features
-        return _frames(base, ["symbol"], scoring_order(), preceding, threshold_preceding, risk_scale, multiplier)
+        return _frames(base, ["symbol"], scoring_order(), preceding, threshold_preceding, risk_scale, multiplier, mark)
 
     halo = preceding + threshold_preceding
     if chunk_rows < halo:
@@ -130,7 +134,7 @@ def score(features: DataFrame, preceding: int = 100, threshold_preceding: int =
     # session's configured parallelism instead of being merged by byte size.
     copies = copies.repartition(width, "symbol", "_chunk")
     scored = _frames(copies, ["symbol", "_chunk"], [F.col("_rn")], preceding, threshold_preceding,
-                     risk_scale, multiplier)
+                     risk_scale, multiplier, mark)
     kept = scored.where(F.col("_chunk") == F.col("_home")).drop(
         "_pid", "_pos", "_first", "_base", "_rn", "_home", "_chunk")
     if "event_time" in derived:

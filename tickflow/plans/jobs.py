@@ -26,7 +26,7 @@ from tickflow.operators import scoring as S
 from tickflow.operators.backfill import missing_trades
 from tickflow.plans.batch import SCORE_INPUT, SCORER_GROUP, WRITER_GROUP
 from tickflow.session import path_exists, run_folder, saved
-from tickflow.sources import sinks
+from tickflow.sources import line_protocol, sinks
 from tickflow.sources import tables as src
 
 LOG_RECORD = T.StructType([
@@ -121,6 +121,17 @@ def log_to_trade_table(spark: SparkSession, root: str, table: str | None = None,
     return sinks.read_back(spark, table, schemas.TRADE_TABLE)
 
 
+def _writer_lines(spark: SparkSession, root: str, now_ms: int | None) -> DataFrame:
+    """Every accepted record of the table writer as one line; one that cannot be rendered fails the job."""
+    log = L.for_group(src.trade_log(spark, root), src.subscriptions(spark, root), WRITER_GROUP)
+    line = TX.line_protocol(F.col("symbol"), F.col("price"), F.col("quantity"), F.col("is_buyer_maker"),
+                            F.col("trade_time").cast("decimal(20)") * F.lit(1_000_000))
+    return C.coerced_trades(log, now_ms).select(line.alias("line")).select(
+        F.when(F.col("line").isNotNull(), F.col("line"))
+        .otherwise(F.raise_error(F.lit("trade could not be rendered as line protocol"))).alias("line")
+    )
+
+
 def log_to_line_protocol(spark: SparkSession, root: str, out: str | None = None,
                          now_ms: int | None = None) -> DataFrame:
     """Export the table writer's subscribed, coerced trades as line-protocol text.
@@ -129,18 +140,23 @@ def log_to_line_protocol(spark: SparkSession, root: str, out: str | None = None,
     fails the job rather than being dropped.  Returns the lines read back.
     """
     out = out or run_folder(spark, "line_protocol")
-    log = L.for_group(src.trade_log(spark, root), src.subscriptions(spark, root), WRITER_GROUP)
-    acc = C.coerced_trades(log, now_ms)
-    line = TX.line_protocol(F.col("symbol"), F.col("price"), F.col("quantity"), F.col("is_buyer_maker"),
-                            F.col("trade_time").cast("decimal(20)") * F.lit(1_000_000))
-    checked = acc.select(line.alias("line")).select(
-        F.when(F.col("line").isNotNull(), F.col("line"))
-        .otherwise(F.raise_error(F.lit("trade could not be rendered as line protocol"))).alias("line")
-    )
-    sinks.write_lines(checked, out)
+    sinks.write_lines(_writer_lines(spark, root, now_ms), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+def send_line_protocol(spark: SparkSession, root: str, endpoint: str | None = None, per_request: int = 5000,
+                       timeout: float = 5, retries: int = 5, now_ms: int | None = None) -> DataFrame:
+    """Send the writer's trades to a time-series store, and account for what it acknowledged.
+
+    Without an ``endpoint`` the requests are only kept, as a store would take
+    them.  The result is read from the acknowledged requests themselves.
+    """
+    send = line_protocol.http_sender(endpoint, timeout) if endpoint else line_protocol.keep
+    requests = line_protocol.deliver(_writer_lines(spark, root, now_ms), send, per_request, retries)
+    return line_protocol.received(requests).groupBy("symbol").agg(
+        F.count("*").alias("lines"), F.sum("is_buyer_maker").cast("long").alias("maker_lines"), F.sum("quantity").alias("volume"))
+
+
 def trade_table_backfill(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Append the log's trades that the stored table lacks; returns the rows appended by this run.
 
