@@ -198,7 +198,7 @@ def test_counts_cover_every_batch(spark, sf0001):
     assert got == want
 
 
-@pytest.mark.parametrize("files", [1, 3])
+@pytest.mark.parametrize("files", [1, 4])
 def test_live_metrics_equal_batch(spark, sf0001, files):
     work = tempfile.mkdtemp(prefix="live-", dir="/tmp")
     trades = src.trades(spark, sf0001).withColumn("_i", F.monotonically_increasing_id())
@@ -209,7 +209,7 @@ def test_live_metrics_equal_batch(spark, sf0001, files):
     SJ.run_to_end(SJ.start_minute_metrics(stream, os.path.join(work, "m"), os.path.join(work, "mcp"), available_now=True))
     stream = src.stream_table(spark, os.path.join(work, "in"), "trades", max_files_per_trigger=1)
     SJ.run_to_end(SJ.start_latest_price(stream, os.path.join(work, "p"), os.path.join(work, "pcp"), available_now=True))
-    live = SJ.read_latest(spark, os.path.join(work, "m"), SJ.MINUTE_METRICS, ["symbol", "time"])
+    live = SJ.read_latest(spark, os.path.join(work, "m"), SJ.MINUTE_METRICS)
     batch = M.minute_market_metrics(src.trades(spark, sf0001))
     assert live.count() == batch.count() > 0
     assert live.agg(F.sum("trades")).first()[0] == n
@@ -220,7 +220,9 @@ def test_live_metrics_equal_batch(spark, sf0001, files):
         for c in ("volume", "buy_volume", "sell_volume", "volatility"):
             u, v = getattr(x, c), getattr(r, c)
             assert (u is None and v is None) or (math.isnan(u) and math.isnan(v)) or math.isclose(u, v, rel_tol=1e-9)
-    lp = SJ.read_latest(spark, os.path.join(work, "p"), SJ.LATEST_PRICE, ["symbol"])
+    hours = {r.hour for r in live.select(F.expr("unix_seconds(time) div 3600 AS hour")).collect()}
+    assert len(glob.glob(os.path.join(work, "m", "*", "*", "part-*"))) <= 2 * len(hours)
+    lp = SJ.read_latest(spark, os.path.join(work, "p"), SJ.LATEST_PRICE)
     want = M.latest_price(src.trades(spark, sf0001))
     key = ["symbol", "time", "trade_id"]
     assert sorted(map(tuple, lp.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))

@@ -10,8 +10,7 @@ Exactly-once output comes in two forms:
 * jobs with several outputs, or with changing aggregates, use
   ``foreachBatch`` and overwrite the ``batch_id=N`` partition of each output,
   so a batch replayed after a failure replaces its own earlier attempt.
-  Aggregates are written as a change log; :func:`read_latest` keeps the
-  newest version of each key.
+  Live aggregates keep only current values (:func:`current_values_writer`).
 """
 
 from __future__ import annotations
@@ -87,12 +86,49 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(full).parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The newest version of each key in a change log written by :func:`batch_writer`."""
-    rows = read_batches(spark, path, schema)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+_PLACE = [T.StructField("batch_id", T.LongType()), T.StructField("hour", T.LongType()), T.StructField("slot", T.IntegerType())]
+
+
+def _current(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest version of each hour, of batches before ``before`` only."""
+    full = T.StructType([*schema.fields, *_PLACE])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    return rows.join(rows.groupBy("hour").agg(F.max("batch_id").alias("batch_id")), ["hour", "batch_id"])
+
+
+def current_values_writer(path: str, schema: T.StructType, keys: list[str], time: str | None = None):
+    """A ``foreachBatch`` function that keeps the current value of every key at ``path``.
+
+    A refresh rewrites the hours of column ``time`` that it changes (everything,
+    without ``time``).  Each hour has two slots that take turns, so readers never
+    meet half a refresh, a replayed batch finds what it found before, and neither
+    the files nor the time to read them grow with the number of refreshes.
+    """
+    hour = F.expr(f"unix_seconds({time}) div 3600") if time else F.lit(0)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        changes = df.select(*schema.fieldNames(), hour.cast("long").alias("hour")).persist()
+        try:
+            old = _current(df.sparkSession, path, schema, batch_id).join(changes.select("hour").distinct(), "hour", "left_semi")
+            turns = old.groupBy("hour").agg((1 - F.max("slot")).alias("slot"))
+            kept = old.join(changes.select(*keys), keys, "left_anti").select(*changes.columns)
+            rows = changes.union(kept).join(turns, "hour", "left").fillna(0, "slot").withColumn("batch_id", F.lit(batch_id).cast("long"))
+            # An hour has at most as many keys as symbols times minutes, so one task writes it.
+            (rows.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("hour", "slot").parquet(path))
+        finally:
+            changes.unpersist()
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current value of every key that a live aggregate keeps at ``path``."""
+    return _current(spark, path, schema).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- frames to log
@@ -394,7 +430,7 @@ def start_minute_metrics(trades: DataFrame, out: str, checkpoint: str, refresh:
     """
     src = trades.withWatermark("timestamp", late_limit) if late_limit else trades
     metrics = M.minute_market_metrics(src)
-    write = batch_writer([(lambda d: d, out, [])])
+    write = current_values_writer(out, MINUTE_METRICS, ["symbol", "time"], "time")
     w = metrics.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
     return _trigger(w, available_now, refresh).start()
 
@@ -402,8 +438,8 @@ def start_minute_metrics(trades: DataFrame, out: str, checkpoint: str, refresh:
 def start_latest_price(trades: DataFrame, out: str, checkpoint: str, refresh: str = REFRESH,
                        available_now: bool = False):
     """Each symbol's latest price, updated as rows arrive; a late row never replaces a newer one."""
-    latest = M.newest_by_symbol(trades)
-    write = batch_writer([(M.flatten_newest, out, [])])
+    latest = M.flatten_newest(M.newest_by_symbol(trades))
+    write = current_values_writer(out, LATEST_PRICE, ["symbol"])
     w = latest.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).outputMode("update")
     return _trigger(w, available_now, refresh).start()
 
