@@ -241,6 +241,13 @@ def test_delivery_accounts_for_every_trade(spark, sf0001):
     assert [tuple(r) for r in odd.collect()] == [("A, =B", 2.5, 1)]
 
 
+def test_archives_hold_the_scores_of_the_subscribed_trades(spark, sf0001):
+    log = L.for_group(src.trade_log(spark, sf0001), src.subscriptions(spark, sf0001), "risk-scorer")
+    scored = S.score(L.features(log), chunk_rows=None, dedupe=False)
+    assert _rows(jobs.log_to_indicators(spark, sf0001)) == _rows(scored.select(*schemas.INDICATORS.fieldNames()))
+    assert _rows(jobs.log_to_alerts(spark, sf0001)) == _rows(S.alerts(scored).select(*jobs.ALERT_COLUMNS))
+
+
 def test_invalid_text_after_a_value_rejects_the_frame(spark):
     good = json.dumps({"stream": "x", "data": {"s": "X", "p": "1", "q": "1", "T": 1}})
     frames = [good, good + " ", good + ',"~end~"]garbage', good + ',"~end~"', good + "x", '{"~end~": 1}', '"~end~"', "[1]", "[1],2"]
