@@ -37,7 +37,7 @@ _AFTER = "~end~"
 
 
 def with_parsed(df: DataFrame, text: str) -> DataFrame:
-    """Add ``_json``, column ``text`` parsed into a variant, and ``_kind``, its JSON type.
+    """Add ``_json``, column ``text`` parsed into a variant, and ``_kind``, its JSON type (fields are not always named).
 
     ``_json`` is null when the text is not exactly one JSON value.  The parser
     stops after the first value it reads, so the text is read as the first item
@@ -49,9 +49,11 @@ def with_parsed(df: DataFrame, text: str) -> DataFrame:
     raw = F.col(text)
     marker = F.when(raw.contains(_AFTER), F.repeat(F.lit("~"), F.length(raw) + 1)).otherwise(F.lit(_AFTER))
     whole = df.withColumn("_whole", F.try_parse_json(F.concat(F.lit("["), raw, F.lit(',"'), marker, F.lit('"]'))))
-    alone = (F.try_variant_get("_whole", "$[1]", "string") == marker) & F.try_variant_get("_whole", "$[2]", "variant").isNull()
+    alone = F.try_variant_get("_whole", "$[1]", "string") == marker
     parsed = whole.withColumn("_json", F.when(alone, F.try_variant_get("_whole", "$[0]", "variant"))).drop("_whole")
-    return parsed.withColumn("_kind", kind(F.col("_json")))
+    # Naming an object's type means naming those of all its fields, and most texts show by their first letter that they are objects.
+    known = F.when(F.col("_json").isNotNull() & raw.startswith("{"), F.lit("OBJECT"))
+    return parsed.withColumn("_kind", known.otherwise(kind(F.col("_json"))))
 
 
 def kind(v: Column) -> Column:
