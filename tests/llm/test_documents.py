@@ -19,6 +19,7 @@ from tickflow.llm.near_dedup import TOKENS, TREES, branched, near_duplicates, pa
 from tickflow.llm.quality_rules import judge_documents
 from tickflow.llm.quality_stats import document_counts
 from tickflow.llm.repeated_text import without_repeats
+from tickflow.session import saved
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, task string, node long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,7 +105,8 @@ def test_similar_pairs_meet_even_where_all_nodes_are_crowded(spark):
     differs = lambda i: (F.col("doc_id") % 2 == 1) & (F.pmod(F.xxhash64("doc_id", F.lit(i)), F.lit(5)) == 0)
     token = lambda i: F.when(differs(i), F.col("doc_id")).otherwise(F.xxhash64("pair", F.lit(i)))
     rows = (spark.range(2 * pairs).select(F.col("id").alias("doc_id"), F.expr("id div 2").alias("pair"))
-            .select("doc_id", F.array(*map(token, range(TOKENS))).alias("tokens"), F.col("doc_id").alias("part")).localCheckpoint())
+            .select("doc_id", F.array(*map(token, range(TOKENS))).alias("tokens"), F.col("doc_id").alias("part")))
+    rows = saved(rows)
     nodes = branched(branched(path_nodes(rows, range(TREES)), rows), rows)
     met = nodes.groupBy("node").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("a").distinct().count()
     assert pairs - met < pairs / 1000
