@@ -34,9 +34,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
+#: Bytes from which a repeated passage is cut: 99 of 100 passages of 50 words are longer.
+PASSAGE = 240
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeated passages out of the texts; documents that consist of nothing else go."""
-    cut = without_repeats(docs).where("n_removed = 0 or trim(kept_text) != ''").select("doc_id", F.col("kept_text").alias("text"))
+    cut = without_repeats(docs, PASSAGE).where("n_removed = 0 or trim(kept_text) != ''").select("doc_id", F.col("kept_text").alias("text"))
     return (docs.drop("text", "n_chars").join(cut, "doc_id")
             .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 
