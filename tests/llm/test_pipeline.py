@@ -11,7 +11,7 @@ def test_passages_of_fifty_words_are_cut(spark):
     rng = random.Random(8)
     prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(n))
     planted = prose(50)
-    texts = [f"{prose(60)} {planted} {prose(60)}" for _ in range(4)] + [prose(120) for _ in range(6)] + [None, "", planted]
+    texts = [f"{prose(60)} {i}{planted}{i} {prose(60)}" for i in range(4)] + [prose(120) for _ in range(6)] + [None, "", planted]
     docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     stage = corpus_pipeline.cut_repeated_passages(spark, docs, "")
@@ -20,5 +20,5 @@ def test_passages_of_fifty_words_are_cut(spark):
     assert got.keys() == set(range(12))  # the last document held nothing else
     for i, text in enumerate(texts[:4]):
         before, after = text.split(planted)
-        assert got[i].text == before[:-1] + after[1:] and got[i].n_chars == len(got[i].text)
+        assert got[i].text == before + after and got[i].n_chars == len(got[i].text)
     assert all(got[i].text == (texts[i] or "") for i in range(4, 12))
