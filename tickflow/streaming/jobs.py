@@ -8,14 +8,16 @@ Exactly-once output comes in two forms:
 * append-only outputs use Spark's file sink, whose commit log under the
   checkpoint hides files of unfinished batches;
 * jobs with several outputs, or with changing aggregates, use
-  ``foreachBatch`` and overwrite the ``batch_id=N`` partition of each output,
+  ``foreachBatch`` and overwrite the folders that belong to the batch's number,
   so a batch replayed after a failure replaces its own earlier attempt.
-  Live aggregates keep only current values (:func:`current_values_writer`).
+  Appended outputs merge their small files (:mod:`tickflow.streaming.archive`),
+  live aggregates keep only current values (:func:`current_values_writer`).
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from tickflow.operators import market as M
 from tickflow.operators import scoring as S
 from tickflow.session import path_exists
 from tickflow.sources.sinks import KAFKA_PRODUCER_OPTIONS, SYMBOL_FOLDER
+from tickflow.streaming import archive
 from tickflow.streaming.handled import RANGES, joined, not_handled, ranges_of
 from tickflow.streaming.scorer import score_stream
 
@@ -52,12 +55,12 @@ def run_to_end(query) -> list[dict]:
 
 
 def batch_writer(outputs):
-    """A ``foreachBatch`` function writing each output to its ``batch_id`` partition.
+    """A ``foreachBatch`` function that appends to several outputs, each with its own small files merged.
 
     ``outputs`` is a list of ``(transform, path, partition_columns)``; each
     transform maps the micro-batch to the rows of one output.  The batch is
-    cached while several outputs are written, and every write overwrites only the
-    partitions of this batch id.
+    cached while several outputs are written.  Read them with
+    :func:`tickflow.streaming.archive.read`.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -66,11 +69,7 @@ def batch_writer(outputs):
             df.persist()
         try:
             for transform, path, parts in outputs:
-                rows = transform(df).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                if parts:
-                    rows = rows.hint("rebalance", *parts)
-                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(*parts, "batch_id").parquet(path))
+                archive.append(transform(df), path, batch_id, parts)
         finally:
             if many:
                 df.unpersist()
@@ -78,14 +77,6 @@ def batch_writer(outputs):
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`batch_writer` to ``path`` (empty when none yet)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
-
-
 _PLACE = [T.StructField("batch_id", T.LongType()), T.StructField("hour", T.LongType()), T.StructField("slot", T.IntegerType())]
 
 
@@ -232,12 +223,12 @@ ALERTS = T.StructType([
 
 
 def read_indicators(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out, "indicators"), schemas.INDICATORS).select(
+    return archive.read(spark, os.path.join(out, "indicators"), schemas.INDICATORS).select(
         *schemas.INDICATORS.fieldNames())
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out, "alerts"), ALERTS).select(*ALERTS.fieldNames())
+    return archive.read(spark, os.path.join(out, "alerts"), ALERTS).select(*ALERTS.fieldNames())
 
 
 ALERT_COUNTS = T.StructType([
@@ -251,7 +242,7 @@ ALERT_COUNTS = T.StructType([
 
 def read_alert_counts(spark: SparkSession, out: str) -> DataFrame:
     """Alerts per symbol, day and level that a running chunked scorer has raised so far."""
-    batches = read_batches(spark, os.path.join(out, "alert_counts"), ALERT_COUNTS)
+    batches = archive.read(spark, os.path.join(out, "alert_counts"), ALERT_COUNTS)
     return batches.groupBy("symbol", "row_date", "risk_level").agg(
         F.sum("alerts").alias("alerts"), F.max("max_risk_score").alias("max_risk_score"))
 
@@ -280,7 +271,7 @@ _SLOT_STATE = T.StructType([
 
 
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_batches(spark, os.path.join(out, "late"), LATE_ROWS)
+    rows = archive.read(spark, os.path.join(out, "late"), LATE_ROWS)
     return rows.dropDuplicates(L.RECORD_KEY).select(*LATE_ROWS.fieldNames())
 
 
@@ -348,7 +339,8 @@ def start_trade_table(log: DataFrame, subscriptions: DataFrame | None, table: st
         fresh = not_handled(df.where("offset is not null"), handled).union(df.where("offset is null")).persist()
         try:
             stored = C.accepted(fresh).select(*schemas.TRADE_TABLE.fieldNames())
-            batch_writer([(lambda d: d, table, ["trade_date"])])(stored, batch_id)
+            (stored.hint("rebalance", "trade_date").withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("trade_date", "batch_id").parquet(table))
             _add_to_state(fresh, checkpoint, batch_id)
         finally:
             fresh.unpersist()
@@ -452,6 +444,16 @@ def start_whales(trades: DataFrame, out: str, checkpoint: str, min_notional: flo
     return _trigger(w, available_now, REFRESH).start()
 
 
+def rows_per_symbol(outputs: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows of each symbol in several live outputs and their newest time, as a reader finds them now.
+
+    ``outputs`` maps a name to a DataFrame and its time column.
+    """
+    return reduce(DataFrame.union, [
+        rows.groupBy("symbol").agg(F.count("*").alias("rows"), F.max(time).alias("last_time"))
+        .select(F.lit(name).alias("output"), "symbol", "rows", "last_time") for name, (rows, time) in outputs.items()])
+
+
 # ---------------------------------------------------------------- scoring at scale
 
 _FEATURES = ["topic", "partition", "offset", "symbol", "trade_id", "trade_time", "price", "event_time"]
@@ -477,8 +479,8 @@ def start_indicators_chunked(log: DataFrame, subscriptions: DataFrame, out: str,
     State lives in two table slots under ``<out>/_state`` (``batch_id`` mod 2):
     pending rows, each symbol's recent rows, and the largest event time read.
     Batch ``N`` reads slot ``N-1`` and overwrites slot ``N``, so a replayed
-    batch reads the same state again.  Outputs go to ``batch_id=N``
-    partitions under ``<out>/indicators``, ``<out>/alerts`` and ``<out>/late``.
+    batch reads the same state again.  Outputs are ``<out>/indicators``,
+    ``<out>/alerts``, ``<out>/alert_counts`` and ``<out>/late``.
     """
     feats = L.features(L.for_group(log, subscriptions, group), dedupe=False).select(*_FEATURES)
     spark = log.sparkSession
