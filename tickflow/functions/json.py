@@ -61,6 +61,12 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def json_type(k: Column) -> Column:
+    """JSON's own name for a variant type name."""
+    return (F.when(k == "STRING", "string").when(k == "BOOLEAN", "boolean").when(k == "VOID", "null")
+            .when(k.startswith("OBJECT"), "object").when(k.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def field(v: Column, key: str) -> Column:
     """The value under an exact, case-sensitive key; SQL null when the key is absent."""
     return F.try_variant_get(v, "$['" + key + "']", "variant")

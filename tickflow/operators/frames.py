@@ -180,3 +180,20 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
              F.max("landed_at").alias("last_landed_at"))
         .where(F.col("copies") >= 2)
     )
+
+
+def field_history(frames: DataFrame) -> DataFrame:
+    """Each field of the frames' payloads with every JSON type it had, how often, and when first and last.
+
+    Shows when the exchange adds, drops or retypes a field.  Frames whose payload
+    is an object count, accepted or not.  Of a field written twice, the last counts.
+    """
+    payload = J.extract(J.with_parsed(frames.select("landed_at", "value"), "value"), "_json", ["data"])
+    typed = payload.select("landed_at", F.col(J.value_col("data")).alias("data"),
+                           (J.is_object_kind(F.col("_kind")) & J.is_object_kind(F.col(J.kind_col("data")))).alias("_object"))
+    fields = keep_where(typed, F.col("_object")).select(
+        "landed_at", F.explode(F.try_variant_get("data", "$", "map<string,variant>")).alias("field", "_value"))
+    named = fields.select("landed_at", "field", J.kind(F.col("_value")).alias("_kind")).select(
+        "landed_at", "field", J.json_type(F.col("_kind")).alias("json_type"))
+    return named.groupBy("field", "json_type").agg(
+        F.count("*").alias("frames"), F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))

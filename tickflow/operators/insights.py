@@ -98,3 +98,34 @@ def delivery_delay(log: DataFrame, limit_ms: int = 1000) -> DataFrame:
             .agg(F.count("*").alias("records"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("long").alias("p50_ms"),
                  F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").cast("long").alias("p99_ms"),
                  F.max("delay").alias("max_ms"), F.count(F.when(F.col("delay") > limit_ms, 1)).alias("slow")))
+
+
+#: Trade ids that one task puts in order.
+ID_STRETCH = 1_000_000
+
+
+def lost_trades(log: DataFrame) -> DataFrame:
+    """Runs of trade ids that are absent between two present ones of their symbol.
+
+    An exchange numbers each symbol's trades one by one, so such a trade never
+    reached the log.  ``time_before`` and ``time_after`` are the trade times
+    around the run, to fetch it again.  Ids are put in order within stretches of
+    ``ID_STRETCH``; across stretches only their ends are left to compare.
+    """
+    parsed = with_json(log.select("value"), ["symbol", "trade_id", "trade_time"])
+    typed = parsed.select(J.is_object_kind(F.col("_kind")).alias("_object"), F.upper(J.string_of("symbol")).alias("symbol"),
+                          J.long_of("trade_id").alias("id"), J.long_of("trade_time").alias("time"))
+    rows = keep_where(typed, F.col("_object") & F.col("symbol").isNotNull() & F.col("id").isNotNull())
+    present = (rows.groupBy("symbol", "id").agg(F.min("time").alias("time"))
+               .withColumn("stretch", F.expr(f"id div {ID_STRETCH}")).withColumn("here", F.struct("id", "time")))
+
+    def gaps(ordered: DataFrame, before: str, after: str) -> DataFrame:
+        return ordered.where(F.col(f"{after}.id") - 1 > F.col(f"{before}.id")).select(
+            "symbol", (F.col(f"{before}.id") + 1).alias("first_trade_id"), (F.col(f"{after}.id") - 1).alias("last_trade_id"),
+            F.try_subtract(F.col(f"{after}.id") - 1, F.col(f"{before}.id")).alias("lost"),
+            F.col(f"{before}.time").alias("time_before"), F.col(f"{after}.time").alias("time_after"))
+
+    inside = present.withColumn("before", F.lag("here").over(Window.partitionBy("symbol", "stretch").orderBy("id")))
+    ends = present.groupBy("symbol", "stretch").agg(F.min("here").alias("low"), F.max("here").alias("high"))
+    across = ends.withColumn("before", F.lag("high").over(Window.partitionBy("symbol").orderBy("low")))
+    return gaps(inside, "before", "here").union(gaps(across, "before", "low"))

@@ -47,6 +47,11 @@ def frame_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     return FR.reject_counts(src.exchange_frames(spark, root))
 
 
+def frame_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each payload field appeared, vanished or changed its type."""
+    return FR.field_history(src.exchange_frames(spark, root))
+
+
 def normalized_trades(spark: SparkSession, root: str) -> DataFrame:
     return FR.normalize(src.exchange_frames(spark, root))
 
@@ -313,6 +318,11 @@ def delivery_delay(spark: SparkSession, root: str, limit_ms: int = 1000) -> Data
     return I.delivery_delay(src.trade_log(spark, root), limit_ms)
 
 
+def lost_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades that never reached the log, as runs of missing ids to fetch again."""
+    return I.lost_trades(src.trade_log(spark, root))
+
+
 def alert_outcomes(spark: SparkSession, root: str, horizon_seconds: float = 300) -> DataFrame:
     """How far prices moved after trades of each risk level, to judge whether alerts mean anything."""
     return O.alert_outcomes(risk_levels(spark, root), horizon_seconds)
