@@ -91,6 +91,28 @@ def test_archives_read_back_exactly(spark):
     assert url_key("http://www.a.example.org:80/Y") == "org,example,a)/y"
 
 
+def test_archives_of_odd_tables(spark):
+    """Repeated rows, one payload in most pages, clashing columns, very long and missing texts, another time zone."""
+    shared, long = "s" * 150, "é" * 300_000
+    rows = [(i, None if i % 3 else f"http://a.org/{i % 7}", shared if i % 4 else None, 86_399 + i) for i in range(40)]
+    rows += [rows[1], rows[2], (90, "http://a.org/long", long, -1), (91, None, long, None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, second long")
+    df = df.select("*", F.timestamp_seconds("second").alias("captured_at"), *[F.lit("clash").alias(c) for c in ("first_id", "payload", "bytes", "share", "value")])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = archive_pages(df).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(r.page_id for r in got) == sorted(r[0] for r in rows)
+    for r in got:
+        first = {90: None, 91: 90}.get(r.page_id, 1 if r.page_id % 4 and r.page_id != 1 else None)
+        assert (r.refers_to, r.record_type) == (first, "response" if first is None else "revisit")
+    times = {r.page_id: r.captured_at for r in got}
+    assert (times[0], times[1], times[90], times[91]) == ("1970-01-01T23:59:59Z", "1970-01-02T00:00:00Z", "1969-12-31T23:59:59Z", "-")
+    assert archive_pages(df.limit(0)).count() == 0
+
+
 def test_nearest_vectors_against_all_products(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 8)).astype(np.float32)

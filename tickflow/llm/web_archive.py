@@ -13,11 +13,11 @@ import gzip
 import hashlib
 import os
 from bisect import bisect_left
-from itertools import pairwise
+from itertools import batched, pairwise
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm.common import partitions
@@ -27,6 +27,15 @@ from tickflow.session import run_folder
 #: Payloads below this many bytes are always stored again.
 LEAST_SHARED = 100
 
+#: Tasks that the pages of one payload are dealt over.
+SHARES = 32
+
+#: Uncompressed bytes that an archive file holds on average at most; a reader keeps one file in memory.
+FILE_BYTES = 64 << 20
+
+#: Index lines that are turned into rows at a time.
+LINES = 10_000
+
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -43,13 +52,32 @@ def url_key(url: str) -> str:
     return quote(",".join(reversed(host.split("."))) + ")" + rest, safe="/?=&,():;%+@!$*'~.-_").lower()
 
 
+def utc_time(time: Column) -> Column:
+    """A timestamp as WARC writes it, in UTC whatever the session's time zone."""
+    second = F.pmod(F.unix_seconds(time), F.lit(86_400))
+    clock = F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.concat(F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")).cast("string"), F.lit("T"), clock, F.lit("Z"))
+
+
+def stored_before(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``digest`` and ``first_id`` of every page whose payload a page with a smaller id holds too.
+
+    Only ids and digests are compared, and the pages of one payload are dealt over
+    ``SHARES`` tasks, so a payload with a third of all pages fills none.
+    """
+    narrow = pages.where(F.col("bytes") >= LEAST_SHARED).select("page_id", "digest").distinct()
+    first = narrow.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    first = first.select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    return (narrow.withColumn("share", F.pmod(F.xxhash64("page_id"), F.lit(SHARES)).cast("int")).join(first, ["digest", "share"])
+            .where("first_id < page_id").select("page_id", "digest", "first_id"))
+
+
 def records(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``, ``captured_at``) as the text of one WARC record each."""
-    pages = (pages.withColumn("payload", F.coalesce(F.col("html").cast("string"), F.lit("")))
+    pages = (pages.select("page_id", "url", "captured_at", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"))
              .withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256))
              .withColumn("bytes", F.octet_length("payload")))
-    first = pages.where(F.col("bytes") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    pages = pages.join(first, "digest", "left").withColumn("again", F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False)))
+    pages = pages.join(stored_before(pages), ["page_id", "digest"], "left").withColumn("again", F.col("first_id").isNotNull())
     block = F.concat(F.lit(_HTTP), F.when(F.col("again"), "").otherwise(F.col("payload")))
     url = F.regexp_replace(F.col("url"), r"[\x00-\x20\x7f]", "%20")
     header = F.concat_ws(
@@ -57,7 +85,7 @@ def records(pages: DataFrame) -> DataFrame:
         F.concat(F.lit("WARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), "page_id", F.lit(">")),
         F.concat(F.lit("WARC-Target-URI: "), url),
-        F.concat(F.lit("WARC-Date: "), F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), utc_time(F.col("captured_at"))),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "digest"),
         F.concat(F.lit("X-Payload-Length: "), "bytes"),
         F.when(F.col("again"), F.concat(F.lit("WARC-Refers-To: <urn:page:"), "first_id", F.lit(">"))),
@@ -67,10 +95,15 @@ def records(pages: DataFrame) -> DataFrame:
     return pages.select(F.concat(header, block).alias("value"))
 
 
-def write_archives(pages: DataFrame, folder: str, per_file: int = 20_000) -> None:
-    """Write the captures as compressed WARC files of at most ``per_file`` records."""
+def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the captures as compressed WARC files of about ``file_bytes`` uncompressed bytes at most.
+
+    The captures of a file are dealt by a hash, so files with the same number of
+    them are about equally large.
+    """
+    mean = pages.agg(F.avg(F.coalesce(F.octet_length(F.col("html").cast("string")), F.lit(0)))).first()[0] or 0
     (records(pages).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", per_file).text(folder))
+     .option("maxRecordsPerFile", max(1, int(file_bytes / (mean + 600)))).text(folder))
 
 
 def read_records(data: bytes):
@@ -100,6 +133,12 @@ def index_lines(name: str, data: bytes) -> list[tuple[bytes, int]]:
     return sorted(found)
 
 
+INDEX = pa.schema([
+    ("part", pa.int32()), ("place", pa.int64()), ("page_id", pa.int64()), ("url_key", pa.string()), ("captured_at", pa.string()),
+    ("record_type", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("refers_to", pa.int64()),
+    ("archive", pa.string()), ("offset", pa.int64())])
+
+
 def merged_index(pages: DataFrame, folder: str) -> DataFrame:
     """One row per capture in the archives under ``folder``, merged by URL key and time.
 
@@ -110,7 +149,7 @@ def merged_index(pages: DataFrame, folder: str) -> DataFrame:
     ranges = partitions(spark)
     sample = pages.select("url", "captured_at").sample(min(1.0, 20 * ranges / max(1, pages.count())), 1)
     keys = sorted(f"{url_key(r.url or '')} {r.at}".encode() for r in
-                  sample.select("url", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("at")).collect())
+                  sample.select("url", utc_time(F.col("captured_at")).alias("at")).collect())
     borders = spark.sparkContext.broadcast(sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else [])
 
     def runs(batches):
@@ -123,17 +162,15 @@ def merged_index(pages: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.binary())],
                                                  names=["part", "run"])
 
+    def rows_of(part: int, start: int, lines: list[tuple[bytes, int]]) -> pa.RecordBatch:
+        urls, dates, kinds, digests, sizes, refers, names, offsets = zip(*(line.decode().split(" ") for line, _ in lines))
+        columns = [[part] * len(lines), range(start, start + len(lines)), [page for _, page in lines], urls, dates, kinds, digests,
+                   map(int, sizes), (None if r == "-" else int(r) for r in refers), names, map(int, offsets)]
+        return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, INDEX)], schema=INDEX)
+
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        rows = []
-        for place, (_, line, page) in enumerate(merge_runs(table.column("run").to_pylist())):
-            url, date, kind, digest, size, refers, name, offset = line.decode().split(" ")
-            rows.append({"part": key[0].as_py(), "place": place, "page_id": page, "url_key": url, "captured_at": date, "record_type": kind,
-                         "payload_digest": digest, "payload_bytes": int(size), "refers_to": None if refers == "-" else int(refers),
-                         "archive": name, "offset": int(offset)})
-        return pa.Table.from_pylist(rows, pa.schema(
-            [("part", pa.int32()), ("place", pa.int64()), ("page_id", pa.int64()), ("url_key", pa.string()), ("captured_at", pa.string()),
-             ("record_type", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("refers_to", pa.int64()),
-             ("archive", pa.string()), ("offset", pa.int64())]))
+        merged = ((line, page) for _, line, page in merge_runs(table.column("run").to_pylist()))
+        return pa.Table.from_batches([rows_of(key[0].as_py(), i * LINES, list(lines)) for i, lines in enumerate(batched(merged, LINES))], INDEX)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     return files.mapInArrow(runs, "part int, run binary").groupBy("part").applyInArrow(
@@ -147,7 +184,8 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     Without ``folder`` the archives go to a new folder under
     ``spark.checkpoint.dir``.  A null page counts as empty, a null URL sorts as
     ``-``.  Of equal payloads of 100 bytes or more only the capture with the
-    smallest ``page_id`` is stored; the others refer to it.
+    smallest ``page_id`` is stored; the others refer to it.  A repeated row is a
+    capture of its own, of the same type as the first.  Other columns are ignored.
     """
     folder = folder or run_folder(pages.sparkSession, "web_archive")
     write_archives(pages, folder)
