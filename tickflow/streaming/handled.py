@@ -48,16 +48,19 @@ def ranges_of(records: DataFrame) -> DataFrame:
 
 
 def not_handled(records: DataFrame, handled: DataFrame) -> DataFrame:
-    """One row of each record outside the ``handled`` ranges."""
-    rows = records.withColumn("_stretch", _stretch("offset"))
-    touched = rows.select(*_LOG, "_stretch").distinct()
-    # Ranges are cut to the stretches that these records lie in.
+    """One row of each record outside the ``handled`` ranges, and every row without an offset.
+
+    ``records`` is read once, however costly it is to compute.
+    """
+    # Rows without an offset are compared with nothing, so they are dealt out by chance.
+    rows = records.withColumn("_stretch", F.coalesce(_stretch("offset"), -1 - F.pmod(F.monotonically_increasing_id(), F.lit(STRETCH))))
+    # Ranges are cut to stretches; there is one more part for each ``STRETCH`` records handled.
     begin = F.col("_stretch") * STRETCH
-    parts = (handled.join(touched, _LOG).where((F.col("first_offset") < begin + STRETCH) & (F.col("last_offset") >= begin))
-             .select(*_LOG, "_stretch", F.greatest("first_offset", begin).alias("offset"), F.col("last_offset").alias("_until")))
+    parts = handled.withColumn("_stretch", F.explode(F.sequence(_stretch("first_offset"), _stretch("last_offset")))).select(
+        *_LOG, "_stretch", F.greatest("first_offset", begin).alias("offset"), F.col("last_offset").alias("_until"))
     order = Window.partitionBy(*_LOG, "_stretch").orderBy("offset", F.col("_until").desc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     seen = rows.unionByName(parts, allowMissingColumns=True).select(
         "*", F.max("_until").over(before).alias("_covered"), F.lag("offset").over(order).alias("_before"))
     new = (F.coalesce("_covered", F.col("offset") - 1) < F.col("offset")) & ~F.coalesce(F.col("_before") == F.col("offset"), F.lit(False))
-    return seen.where(F.col("_until").isNull() & new).select(*records.columns)
+    return seen.where(F.col("_until").isNull() & (F.col("offset").isNull() | new)).select(*records.columns)
