@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tickflow.operators import scoring as S
 from tickflow.plans import batch as B
@@ -130,3 +131,11 @@ def test_stream_kernel_split_independent():
                            atol=0)
         assert np.allclose(np.array(whole[1], dtype=float), np.array(part[1], dtype=float), equal_nan=True, rtol=0,
                            atol=0)
+
+
+def test_a_hot_symbol_is_scored_by_several_tasks(spark):
+    rows = spark.range(210_000).select(
+        F.lit("HOTUSDT").alias("symbol"), F.col("id").alias("trade_id"), F.col("id").alias("trade_time"), F.lit(1.0).alias("price"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    tasks = S.score(rows, dedupe=False).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(t["count"] for t in tasks) == 210_000
