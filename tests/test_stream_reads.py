@@ -25,7 +25,7 @@ def _land(spark, folder):
         F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType")).write.parquet(folder)
 
 
-@pytest.mark.parametrize("job", ["table"])
+@pytest.mark.parametrize("job", ["table", "counts"])
 def test_each_record_is_decoded_once(spark, monkeypatch, job):
     work = tempfile.mkdtemp(prefix="decoded-", dir="/tmp")
     _land(spark, os.path.join(work, "in"))
