@@ -100,6 +100,18 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, node):
         [(len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    """Made-up texts: a common passage and words of their own, too many for any pair to be similar enough."""
+    monkeypatch.setattr(near_dedup, "NODE", 4)
+    compared, rows = near_dedup.compared, []
+    monkeypatch.setattr(near_dedup, "compared", lambda tasks, *rest: rows.append(tasks.count()) or compared(tasks, *rest))
+    passage = " ".join(f"common{k}" for k in range(60))
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(14)) for i in range(60)]
+    got = near_duplicates(table(spark, texts), width=4).collect()
+    assert all(r.kept for r in got) and len(got) == 60
+    assert sum(rows) == 0
+
+
 def test_similar_pairs_meet_even_where_all_nodes_are_crowded(spark):
     pairs = 20_000
     differs = lambda i: (F.col("doc_id") % 2 == 1) & (F.pmod(F.xxhash64("doc_id", F.lit(i)), F.lit(5)) == 0)

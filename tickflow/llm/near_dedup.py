@@ -10,11 +10,16 @@ chance of 0.04, or 0.24 if it has to pass two crowded nodes; independent trees
 repeat the search, which leaves a chance below one in a thousand for a pair that
 only meets in crowded nodes and of a few in a million for all others.
 
+Sets that merely share a common passage would crowd the nodes without being
+similar enough.  Members that no other set has bound how similar a set can be to
+any other, and so how large a partner may be.  A set without a possible partner
+takes no part, and one that is out of reach of a node's other sets leaves it.
+
 Crowded groups never meet in one task.  Equal sets count once.  A crowded node
 is first compared with its most typical member, in chunks; what that already
-joins into one component is not compared again.  A node that is still crowded
-at full depth has all members outside its largest component compared with the
-whole node, in chunks, so no link is lost.
+joins into one component is not compared again.  Where few members are outside a
+node's largest component, or at full depth, those are compared with the whole
+node, in chunks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -39,6 +44,9 @@ TREES = 8
 #: Sets that one task compares with each other at most.
 NODE = 600
 
+#: Buckets in which set members are counted to tell rare ones from common ones.
+BUCKETS = 1 << 16
+
 _SEEDS = np.random.default_rng(7).integers(0, 2**63, (2, TOKENS, 1), dtype=np.uint64)
 
 
@@ -76,6 +84,48 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
 
 
+def rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest members of every set, one more than any set of at least ``percent`` similarity can lack.
+
+    Members are counted by bucket, so the choice is a good guess only.
+    """
+    def members(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles")]
+
+    def count(batches):
+        for batch in batches:
+            if len(batch):
+                times = np.bincount((np.concatenate(members(batch)) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(times)), pa.array(times[times > 0])], names=["bucket", "n"])
+
+    times = np.zeros(BUCKETS, np.int64)
+    for bucket, n in sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
+        times[bucket] = n
+
+    def run(batches):
+        for batch in batches:
+            found = [s[np.argsort(times[s % np.uint64(BUCKETS)], kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1]]
+                     for s in members(batch)]
+            if found:
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found).view(np.int64))], names=["doc_id", "member"])
+
+    return sets.select("doc_id", "shingles").mapInArrow(run, "doc_id long, member long")
+
+
+def with_reach(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of sets that may have a partner, with the size that it has at most as ``reach``.
+
+    With ``own`` members that no other set has, a set of ``n`` shares at most
+    ``n - own`` with a partner.  It is safe to overlook some of those members.
+    """
+    own = (rarest(sets, percent).groupBy("member").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+           .where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own")))
+    return (rows.join(own, "doc_id", "left")
+            .withColumn("reach", F.expr(f"{100 + percent} * (n_shingles - coalesce(own, 0)) div {percent} - n_shingles"))
+            .where(F.col("reach") * 100 >= F.col("n_shingles") * percent).drop("own"))
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the same sets as all pairs of at least ``percent`` similarity would.
 
@@ -116,18 +166,23 @@ def compared(tasks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def path_nodes(rows: DataFrame, trees: range) -> DataFrame:
     """The first nodes of each set in the given trees: two chosen tokens a tree."""
     first = F.array(*[F.xxhash64(F.lit(p), F.col("tokens")[p]) for t in trees for p in (2 * t, 2 * t + 1)])
-    return rows.select(F.explode(first).alias("node"), "doc_id", "part")
+    return rows.withColumn("node", F.explode(first)).drop("tokens")
 
 
 def branched(crowded: DataFrame, rows: DataFrame) -> DataFrame:
     """Members of crowded nodes, sent down the branch of a token that the node's path chooses."""
     chosen = F.expr(f"cast(pmod(xxhash64(node, 1), {TOKENS}) as int)")
     return (crowded.select("node", "doc_id").join(rows, "doc_id")
-            .select(F.xxhash64("node", F.get("tokens", chosen)).alias("node"), "doc_id", "part"))
+            .withColumn("node", F.xxhash64("node", F.get("tokens", chosen))).drop("tokens"))
 
 
 def unsettled(rows: DataFrame) -> DataFrame:
-    """Rows of nodes whose members are in more than one component so far; equal nodes once, with their size."""
+    """Rows of nodes whose members are in more than one component so far; equal nodes once, with their size.
+
+    Sets that can only have smaller partners than the node offers are left out.
+    """
+    smallest = rows.groupBy("node").agg(F.min("n_shingles").alias("smallest"))
+    rows = saved(rows.join(smallest, "node").where("reach >= smallest").drop("smallest"))
     nodes = (rows.groupBy("node").agg(F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"),
                                       F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("members"))
              .where("low < high").groupBy("size", "members").agg(F.min("node").alias("node")))
@@ -150,13 +205,16 @@ def in_chunks(crowded: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def most_typical(crowded: DataFrame, rows: DataFrame) -> DataFrame:
-    """The member of each crowded node whose tokens agree most often with the node's commonest ones."""
-    members = crowded.select("node", "size", "doc_id").join(rows.select("doc_id", "tokens"), "doc_id")
+    """The member of each crowded node whose tokens agree most often with the node's commonest ones.
+
+    Of several, it is the one with the farthest reach, which has the fewest members of its own.
+    """
+    members = saved(crowded.select("node", "size", "doc_id", "reach").join(rows.select("doc_id", "tokens"), "doc_id"))
     common = members.groupBy("node").agg(F.array(*[F.mode(F.col("tokens")[i]) for i in range(TOKENS)]).alias("common"))
     agreed = F.expr("size(filter(zip_with(tokens, common, (x, y) -> x = y), z -> z))")
     return (members.join(common, "node").groupBy("node", "size")
-            .agg(F.max(F.struct(agreed, -F.col("doc_id"))).alias("best"))
-            .select("node", "size", (-F.col("best")["col2"]).alias("doc_id")))
+            .agg(F.max(F.struct(agreed.alias("agreed"), "reach", (-F.col("doc_id")).alias("last"))).alias("best"))
+            .select("node", "size", (-F.col("best.last")).alias("doc_id")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = TREES, depth: int = 3) -> DataFrame:
@@ -171,8 +229,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     """
     every = saved(sketches(docs, width))
     some = every.where("n_shingles > 0")
-    classes = some.groupBy("identity").agg(F.min(F.struct("doc_id", "tokens")).alias("first"))
-    rows = saved(classes.select("first.doc_id", "first.tokens", F.col("first.doc_id").alias("part")))
+    classes = some.groupBy("identity").agg(F.min(F.struct("doc_id", "tokens", "n_shingles")).alias("first"))
+    rows = saved(classes.select("first.*", F.col("first.doc_id").alias("part")))
 
     # Only sets that agree with another one on some pair of tokens need their full sets.
     # Of 12 pairs, a set of similarity 0.8 agrees on none with a chance of 5 in a million.
@@ -183,6 +241,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     rows = saved(rows.join(met, "doc_id", "left_semi"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = saved(full_sets(texts.join(rows.select("doc_id"), "doc_id", "left_semi"), width))
+    rows = saved(with_reach(rows, sets, percent))
     tokens, joined = rows, None
 
     def settle(links: DataFrame) -> None:
@@ -190,7 +249,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
         nonlocal rows, joined
         joined = components(links if joined is None else links.union(joined))
         rows = saved(tokens.join(joined.toDF("doc_id", "root"), "doc_id", "left")
-                     .select("doc_id", "tokens", F.coalesce("root", "doc_id").alias("part")))
+                     .withColumn("part", F.coalesce("root", "doc_id")).drop("root"))
 
     crowded = unsettled(path_nodes(rows, range(1))).where(F.col("size") > NODE)
     if not crowded.isEmpty():
@@ -202,11 +261,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
         crowded = nodes.where(F.col("size") > NODE)
         if crowded.isEmpty():
             break
-        if level < depth - 1:
-            nodes = branched(crowded, rows)
-    else:
         main = crowded.groupBy("node").agg(F.mode("part").alias("main"))
-        tasks.append(in_chunks(crowded, crowded.join(main, "node").where("part != main").select("node", "size", "doc_id")))
+        outside = saved(crowded.join(main, "node").where("part != main").select("node", "size", "doc_id"))
+        last = outside.groupBy("node").agg(F.count("*").alias("n")).where(F.lit(level == depth - 1) | (F.col("n") <= NODE // 2))
+        tasks.append(in_chunks(crowded.join(last, "node", "left_semi"), outside.join(last, "node", "left_semi")))
+        if level < depth - 1:
+            nodes = saved(branched(crowded.join(last, "node", "left_anti"), rows))
     settle(compared(reduce(DataFrame.union, tasks), sets, percent))
 
     groups = (classes.select("identity", F.col("first.doc_id").alias("doc_id"))
