@@ -54,3 +54,16 @@ def test_rows_without_an_offset_are_all_new(spark):
     rows = spark.createDataFrame([("a", 0, None), ("a", 0, None), ("a", 0, 1), ("a", 0, 2), ("a", 0, 2)], "topic string, partition int, offset long")
     handled = spark.createDataFrame([("a", 0, 0, 1)], H.RANGES)
     assert sorted(r.offset or 0 for r in H.not_handled(rows, handled).collect()) == [0, 0, 2]
+
+
+def test_new_records_are_not_shuffled_again_for_their_ranges(spark):
+    rows = spark.range(50).select(F.lit("a").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    fresh = H.not_handled(rows, spark.createDataFrame([("a", 0, 0, 9)], H.RANGES), with_stretch=True).persist()
+    try:
+        ranges = H.ranges_of(fresh)
+        assert [tuple(r) for r in ranges.collect()] == [("a", 0, 10, 49)]
+        plan = ranges._jdf.queryExecution().sparkPlan().toString()
+        prepared = ranges._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in plan and prepared.count("Exchange hashpartitioning") == 1
+    finally:
+        fresh.unpersist()

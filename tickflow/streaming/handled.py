@@ -41,16 +41,21 @@ def joined(ranges: DataFrame, *within: str) -> DataFrame:
 
 
 def ranges_of(records: DataFrame) -> DataFrame:
-    """The unbroken ranges of offsets in ``records``."""
-    single = records.select(*_LOG, "offset").distinct().select(
-        *_LOG, F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), _stretch("offset").alias("_stretch"))
+    """The unbroken ranges of offsets in ``records``.
+
+    Rows that :func:`not_handled` returned with their stretch lie together by it
+    already, so only their ranges are shuffled.
+    """
+    stretched = records if "_stretch" in records.columns else records.withColumn("_stretch", _stretch("offset"))
+    single = stretched.select(*_LOG, F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"), "_stretch")
     return joined(joined(single, "_stretch"))
 
 
-def not_handled(records: DataFrame, handled: DataFrame) -> DataFrame:
+def not_handled(records: DataFrame, handled: DataFrame, with_stretch: bool = False) -> DataFrame:
     """One row of each record outside the ``handled`` ranges, and every row without an offset.
 
-    ``records`` is read once, however costly it is to compute.
+    ``records`` is read once, however costly it is to compute.  ``with_stretch``
+    keeps the column ``_stretch``, for :func:`ranges_of`.
     """
     # Rows without an offset are compared with nothing, so they are dealt out by chance.
     rows = records.withColumn("_stretch", F.coalesce(_stretch("offset"), -1 - F.pmod(F.monotonically_increasing_id(), F.lit(STRETCH))))
@@ -63,4 +68,5 @@ def not_handled(records: DataFrame, handled: DataFrame) -> DataFrame:
     seen = rows.unionByName(parts, allowMissingColumns=True).select(
         "*", F.max("_until").over(before).alias("_covered"), F.lag("offset").over(order).alias("_before"))
     new = (F.coalesce("_covered", F.col("offset") - 1) < F.col("offset")) & ~F.coalesce(F.col("_before") == F.col("offset"), F.lit(False))
-    return seen.where(F.col("_until").isNull() & (F.col("offset").isNull() | new)).select(*records.columns)
+    return seen.where(F.col("_until").isNull() & (F.col("offset").isNull() | new)).select(
+        *records.columns, *["_stretch"] * with_stretch)
