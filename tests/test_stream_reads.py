@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -67,3 +68,12 @@ def test_new_records_are_not_shuffled_again_for_their_ranges(spark):
         assert "InMemoryTableScan" in plan and prepared.count("Exchange hashpartitioning") == 1
     finally:
         fresh.unpersist()
+
+
+def test_decoding_is_short_enough_for_java_to_compile(spark, capsys):
+    work = tempfile.mkdtemp(prefix="decoded-", dir="/tmp")
+    _land(spark, os.path.join(work, "in"))
+    log = spark.read.schema(src.TABLE_SCHEMAS["trade_log"]).parquet(os.path.join(work, "in"))
+    C.outcomes(log, 0).drop("value").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

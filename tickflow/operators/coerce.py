@@ -30,17 +30,13 @@ from tickflow.operators.log import RECORD_KEY, distinct_records, with_json
 REASONS = ("malformed_json", "bad_symbol", "bad_number", "bad_flag")
 
 
-def _flag() -> Column:
-    """Maker flag as 0/1; -1 marks a value that cannot be read."""
+def _flag(text: Column) -> Column:
+    """Maker flag as 0/1; -1 marks a value that cannot be read.  ``text`` is the value as lower-case text."""
     key = "is_buyer_maker"
-    s = F.lower(J.string_of(key))
-    n = J.long_of(key)
     return (
         F.when(~J.present(key) | J.is_null(key), F.lit(0))
-        .when(J.is_boolean(key), J.boolean_of(key).cast("int"))
-        .when(n.isin(0, 1), n.cast("int"))
-        .when(s == "true", F.lit(1))
-        .when(s == "false", F.lit(0))
+        .when(text == F.when(J.is_integer(key), "1").otherwise("true"), F.lit(1))
+        .when(text == F.when(J.is_integer(key), "0").otherwise("false"), F.lit(0))
         .otherwise(F.lit(-1))
     )
 
@@ -57,7 +53,8 @@ def outcomes(log: DataFrame, now_ms: int | None = None, keep=()) -> DataFrame:
     now = TM.now_ms() if now_ms is None else int(now_ms)
     parsed = with_json(log.select(*RECORD_KEY, "value", *keep),
                        ["symbol", "price", "quantity", "trade_time", "is_buyer_maker", "trade_id"])
-    symbol = F.when(~J.present("symbol"), F.lit("UNKNOWN")).when(J.is_string("symbol"), F.upper(J.string_of("symbol")))
+    parsed = parsed.withColumn("_maker", F.lower(J.any_text_of("is_buyer_maker")))
+    symbol = F.when(~J.present("symbol"), F.lit("UNKNOWN")).otherwise(J.string_of("symbol"))
     staged = parsed.select(
         *RECORD_KEY,
         "value",
@@ -67,7 +64,7 @@ def outcomes(log: DataFrame, now_ms: int | None = None, keep=()) -> DataFrame:
         F.when(~J.present("price"), F.lit(0.0)).otherwise(J.double_of("price")).alias("_price"),
         F.when(~J.present("quantity"), F.lit(0.0)).otherwise(J.double_of("quantity")).alias("_quantity"),
         F.when(~J.present("trade_time"), F.lit(now).cast("long")).otherwise(J.integer_of("trade_time")).alias("_trade_time"),
-        _flag().alias("_flag"),
+        _flag(F.col("_maker")).alias("_flag"),
         J.long_of("trade_id").alias("trade_id"),
     )
     staged = staged.select(
@@ -84,7 +81,7 @@ def outcomes(log: DataFrame, now_ms: int | None = None, keep=()) -> DataFrame:
         *RECORD_KEY,
         "value",
         *keep,
-        "symbol",
+        F.upper("symbol").alias("symbol"),
         "price",
         "quantity",
         F.col("_flag").alias("is_buyer_maker"),
